@@ -1,0 +1,34 @@
+"""MLlib's forests, without a Python wrapper around every fitted tree.
+
+In PySpark 4.1 ``trees`` is a cached property, and a new model evaluates it while looking for its
+parameters. That costs dozens of calls into the JVM per tree, more than growing a shallow tree
+does, and it holds up all concurrent fits. As a plain property it is left alone until asked for.
+"""
+
+from pyspark.ml import classification, regression
+
+
+class _ClassificationModel(classification.RandomForestClassificationModel):
+    @property
+    def trees(self) -> list[classification.DecisionTreeClassificationModel]:
+        return super().trees
+
+
+class _RegressionModel(regression.RandomForestRegressionModel):
+    @property
+    def trees(self) -> list[regression.DecisionTreeRegressionModel]:
+        return super().trees
+
+
+class ForestClassifier(classification.RandomForestClassifier):
+    """``RandomForestClassifier`` with a model that is cheap to create."""
+
+    def _create_model(self, java_model) -> classification.RandomForestClassificationModel:
+        return _ClassificationModel(java_model)
+
+
+class ForestRegressor(regression.RandomForestRegressor):
+    """``RandomForestRegressor`` with a model that is cheap to create."""
+
+    def _create_model(self, java_model) -> regression.RandomForestRegressionModel:
+        return _RegressionModel(java_model)

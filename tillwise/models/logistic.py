@@ -1,98 +1,138 @@
-"""Logistic regression that minimises the summed log loss plus ``l2 / 2`` times the squared weights."""
+"""Ridge logistic regression, solved to the exact minimum.
 
-import math
+The objective is the summed log loss plus ``l2 / 2`` times the squared weights; the intercept is not
+penalised. One huge account makes the spend features nearly collinear, and on such data L-BFGS takes
+a hundred passes and still stops short. MLlib's reweighted least squares takes about ten.
+"""
+
+import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwise.models.training import VECTOR, TrainingSet, as_shares, positive_probability
+from tillwise.functions.scores import sigmoid
+from tillwise.models.training import VECTOR, TrainingSet, as_shares
 from tillwise.operators.labels import LABEL
+from tillwise.operators.scaling import UNSCALED, Scaling, fit_scaling
+from tillwise.sources.reports import read_report, write_report
 from tillwise.sources.tables import small_table
 
-MAX_ITERATIONS = 2000
-TOLERANCE = 1e-14
+log = logging.getLogger(__name__)
+
+# Convergence is quadratic: after a step this small, the remaining error is far smaller still.
+LAST_STEP = 1e-6
+MAX_NEWTON_STEPS = 40
+MAX_LBFGS_STEPS = 2000
 
-_TERMS = "term string, center double, scale double, coefficient double"
+INTERCEPT = "intercept"
+TERMS_SCHEMA = "term string, center double, scale double, coefficient double"
 
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """A fitted pipeline that holds the feature order, the scaling if any, and the weights."""
+    """Each feature's scaling and weight, in feature order, and the intercept."""
 
-    pipeline: PipelineModel
+    scalings: Mapping[str, Scaling]
+    weights: Mapping[str, float]
+    intercept: float
 
     @classmethod
-    def load(cls, path: str) -> "LogisticModel":
+    def load(cls, spark: SparkSession, path: str) -> "LogisticModel":
         """Read a model that ``save`` wrote."""
-        return cls(PipelineModel.load(path))
+        *features, intercept = read_report(spark, path, f"terms array<struct<{TERMS_SCHEMA}>>").first()[0]
+        scalings = {row.term: Scaling(row.center, row.scale) for row in features}
+        return cls(scalings, {row.term: row.coefficient for row in features}, intercept.coefficient)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as one JSON file, replacing an earlier one."""
+        fields = ("term", "center", "scale", "coefficient")
+        terms = [dict(zip(fields, term, strict=True)) for term in self.terms()]
+        write_report(spark, path, {"terms": terms})
 
-    def save(self, path: str) -> None:
-        """Store the model in MLlib's format, replacing an earlier one."""
-        self.pipeline.write().overwrite().save(path)
+    def terms(self) -> list[tuple]:
+        """The features and then the intercept, as rows of ``TERMS_SCHEMA``."""
+        features = [(name, *self.scalings[name], weight) for name, weight in self.weights.items()]
+        return [*features, (INTERCEPT, None, None, self.intercept)]
 
     def score(self, customers: DataFrame) -> DataFrame:
-        return self.pipeline.transform(customers).select(*customers.columns, positive_probability())
+        inputs = _scaled_inputs(self.scalings)
+        log_odds = sum((w * inputs[name] for name, w in self.weights.items()), F.lit(self.intercept))
+        named = _with_named_features(customers, tuple(self.weights))
+        return named.select(*customers.columns, sigmoid(log_odds).alias("p"))
 
     def importances(self) -> dict[str, float]:
-        assembler, *_, regression = self.pipeline.stages
-        return as_shares(assembler.getInputCols(), np.abs(regression.coefficients.toArray()))
+        return as_shares(list(self.weights), np.abs(list(self.weights.values())))
 
 
 def fit_logistic(training: TrainingSet, l2: float = 1.0, standardize: bool = True) -> LogisticModel:
-    """Fit to convergence. The intercept is not penalised, and both labels must occur.
+    """Fit to convergence. Both labels must occur.
 
-    With ``standardize``, the penalty falls on the weights of features with mean 0 and population
-    deviation 1.
+    With ``standardize``, features get mean 0 and population deviation 1 on the training rows first.
     """
-    # MLlib penalises the mean loss rather than the sum.
-    penalty = l2 / training.size
-    if standardize:
-        # Its scaler divides by the sample deviation, which makes every weight a little larger.
-        penalty *= _population_factor(training) ** 2
-        preparation = [
-            VectorAssembler(inputCols=list(training.names), outputCol="unscaled"),
-            StandardScaler(inputCol="unscaled", outputCol=VECTOR, withMean=True),
-        ]
-    else:
-        preparation = [VectorAssembler(inputCols=list(training.names), outputCol=VECTOR)]
-    regression = LogisticRegression(
-        labelCol=LABEL,
-        family="binomial",
-        regParam=penalty,
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-        tol=TOLERANCE,
-    )
-    return LogisticModel(Pipeline(stages=[*preparation, regression]).fit(training.rows))
+    names = training.names
+    rows = _with_named_features(training.rows, names)
+    scalings = fit_scaling(rows, names) if standardize else dict.fromkeys(names, UNSCALED)
+    inputs = F.array(*_scaled_inputs(scalings).values())
+    examples = rows.select(inputs.alias("inputs"), F.col(LABEL).cast("double").alias("label"))
+    *weights, intercept = _newton(examples, len(names), l2) or _lbfgs(examples, l2 / training.size)
+    return LogisticModel(scalings, dict(zip(names, weights, strict=True)), intercept)
 
 
 def logistic_terms(training: TrainingSet) -> DataFrame:
-    """Fit on standardised features and list each term's centre, scale and coefficient.
+    """Fit on standardised features and list the terms; no rows unless both labels occur."""
+    terms = fit_logistic(training).terms() if training.has_both_labels else []
+    return small_table(training.spark, terms, TERMS_SCHEMA)
 
-    There are no rows unless both labels occur.
+
+def _newton(examples: DataFrame, n_features: int, l2: float) -> list[float] | None:
+    """The weights and then the intercept, or None if the steps do not settle.
+
+    This solver's own penalty drifts with its working weights, so ours enters as data: per feature,
+    one row with label 1/2, a tiny value of that feature and no intercept. Its loss is
+    ``log(cosh(tiny * w / 2))``, which is ``(tiny * w) ** 2 / 8`` to ten digits.
     """
-    if not training.has_both_labels:
-        return small_table(training.spark, [], _TERMS)
-    _, scaler, regression = fit_logistic(training).pipeline.stages
-    features = zip(
-        training.names,
-        scaler.mean.toArray().tolist(),
-        _population_scales(scaler, training),
-        regression.coefficients.toArray().tolist(),
-        strict=True,
+    tiny = 1e-5
+    penalties = small_table(
+        examples.sparkSession,
+        [(row, 0.5, 4 * l2 / tiny**2) for row in (tiny * np.eye(n_features, n_features + 1)).tolist()],
+        "inputs array<double>, label double, weight double",
+    )
+    observed = examples.select(F.array_append("inputs", 1.0).alias("inputs"), "label", F.lit(1.0))
+    rows = penalties.coalesce(1).union(observed).withColumn(VECTOR, array_to_vector("inputs"))
+    model = GeneralizedLinearRegression(
+        family="binomial",
+        weightCol="weight",
+        fitIntercept=False,
+        maxIter=MAX_NEWTON_STEPS,
+        tol=LAST_STEP,
+    ).fit(rows)
+    if model.summary.numIterations >= MAX_NEWTON_STEPS:
+        log.warning("Newton steps did not settle; falling back on L-BFGS.")
+        return None
+    return model.coefficients.toArray().tolist()
+
+
+def _lbfgs(examples: DataFrame, penalty_per_row: float) -> list[float]:
+    """The weights and then the intercept, by a slower solver whose line search cannot overshoot."""
+    learner = LogisticRegression(
+        regParam=penalty_per_row, standardization=False, maxIter=MAX_LBFGS_STEPS, tol=0.0
     )
-    intercept = ("intercept", None, None, regression.intercept)
-    return small_table(training.spark, [*features, intercept], _TERMS)
+    model = learner.fit(examples.withColumn(VECTOR, array_to_vector("inputs")))
+    return [*model.coefficients.toArray().tolist(), model.intercept]
 
 
-def _population_scales(scaler: StandardScalerModel, training: TrainingSet) -> list[float]:
-    deviations = scaler.std.toArray() * _population_factor(training)
-    return [deviation or 1.0 for deviation in deviations.tolist()]
+def _scaled_inputs(scalings: Mapping[str, Scaling]) -> dict[str, Column]:
+    return {name: scaling.apply(F.col(name)) for name, scaling in scalings.items()}
 
 
-def _population_factor(training: TrainingSet) -> float:
-    return math.sqrt((training.size - 1) / training.size)
+def _with_named_features(rows: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    if VECTOR not in rows.columns:
+        return rows
+    values = rows.withColumn("_values", vector_to_array(VECTOR))
+    return values.selectExpr("*", *(f"_values[{i}] AS `{name}`" for i, name in enumerate(names)))

@@ -21,7 +21,7 @@ class Model(Protocol):
     """A fitted classifier."""
 
     def score(self, customers: DataFrame) -> DataFrame:
-        """Add ``p``, the probability of buying again, to rows that have the feature columns."""
+        """Add ``p``, the probability of buying again, to rows with the features or their vector."""
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the model's reliance. The shares add up to 1, or are all 0."""
@@ -29,7 +29,7 @@ class Model(Protocol):
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled customers in a fixed layout, with the names of the features to learn from."""
+    """Labelled customers in a fixed layout, with the features ``names`` as one vector."""
 
     rows: DataFrame
     names: tuple[str, ...]
@@ -45,8 +45,8 @@ class TrainingSet:
         """
         size, positives = customers.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
         rows = customers.repartition(partition_count(size), "customer_id")
-        rows = checkpointed(rows.sortWithinPartitions("customer_id"))
-        return cls(rows, tuple(names), size, positives)
+        rows = with_vector(rows.sortWithinPartitions("customer_id"), names).drop(*names)
+        return cls(checkpointed(rows), tuple(names), size, positives)
 
     @property
     def spark(self) -> SparkSession:
@@ -79,16 +79,18 @@ class ConstantModel:
 
 
 def partition_count(rows: int) -> int:
-    """How many partitions to train on: 3 for 10,000 rows and 1,000 for a billion.
+    """How many partitions to train on: 5 for 10,000 rows and about 1,600 for a billion.
 
     In every pass each task scans its rows and then ships statistics of a fixed, large, size. The
     square root keeps these two costs in balance.
     """
-    return max(1, math.isqrt(rows // 1000))
+    return max(1, math.isqrt(rows // 400))
 
 
 def with_vector(customers: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add the named features as the dense vector that MLlib reads."""
+    """Add the named features as the dense vector that MLlib reads, unless it is already there."""
+    if VECTOR in customers.columns:
+        return customers
     return customers.withColumn(VECTOR, array_to_vector(feature_array(names)))
 
 

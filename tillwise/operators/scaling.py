@@ -13,6 +13,13 @@ class Scaling(NamedTuple):
     center: float
     scale: float
 
+    def apply(self, value: Column) -> Column:
+        """``value``, centred and scaled."""
+        return (value - self.center) / self.scale
+
+
+UNSCALED = Scaling(0.0, 1.0)
+
 
 def feature_array(names: Sequence[str]) -> Column:
     """The named columns as one array of doubles, in that order."""
@@ -30,6 +37,4 @@ def fit_scaling(customers: DataFrame, names: Sequence[str]) -> dict[str, Scaling
 
 def standardize(customers: DataFrame, scalings: Mapping[str, Scaling]) -> DataFrame:
     """Replace each feature by its centred and scaled value."""
-    return customers.withColumns(
-        {name: (F.col(name) - center) / scale for name, (center, scale) in scalings.items()}
-    )
+    return customers.withColumns({name: s.apply(F.col(name)) for name, s in scalings.items()})

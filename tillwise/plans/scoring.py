@@ -14,13 +14,15 @@ from tillwise.operators.labels import DEFAULT_WINDOW, LabelWindow, RollingWindow
 from tillwise.sources.tables import read_lines, small_table
 from tillwise.storage import checkpointed, stored
 
+MODEL_FILE = "model.json"
+
 _SCORES = "customer_id bigint, as_of date, recency bigint, p double"
 
 
 def run_scoring(
     spark: SparkSession, lines_path: str, output: str, *, window: LabelWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Write ``model`` and ``scores`` to ``output``, and return the scores.
+    """Save a logistic model, and write and return its ``scores`` for all customers today.
 
     "Today" is the day after the latest clean line, and customers who are new since the cutoff are
     scored too. If the training customers all have one label, no model is saved and nobody is scored.
@@ -35,7 +37,7 @@ def run_scoring(
     training = TrainingSet.of(then, BASE_FEATURES)
     scores = small_table(spark, [], _SCORES)
     if training.has_both_labels:
-        fit_logistic(training).save(f"{output}/model")
-        scored = LogisticModel.load(f"{output}/model").score(now)
+        fit_logistic(training).save(spark, f"{output}/{MODEL_FILE}")
+        scored = LogisticModel.load(spark, f"{output}/{MODEL_FILE}").score(now)
         scores = scored.withColumn("as_of", F.col("cutoff").cast("date")).select(*scores.columns)
     return stored(scores, f"{output}/scores")
