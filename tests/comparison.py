@@ -1,7 +1,9 @@
 """Comparing a DataFrame with expected rows, whatever their order."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -38,6 +40,13 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence], tolerance: float
         assert got == wanted or _close(got, wanted, tolerance), f"{got} is not {wanted}"
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """What ``explain("formatted")`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float | list | None)]
     return exact, [value for value in row if isinstance(value, float)], repr(row)

@@ -12,8 +12,7 @@ def load_extract(spark: SparkSession, source: str, location: str, refresh: bool
 
     The extract at ``source`` is read only if the snapshot is missing, damaged or to be refreshed.
     """
-    snapshot = Snapshot(spark, location)
-    return snapshot.load_or_rebuild(lambda: accepted_lines(read_extract(spark, source)), refresh)
+    return Snapshot(spark, location).load_or_rebuild(source, _loadable_lines, refresh)
 
 
 def rebuild_snapshot(spark: SparkSession, source: str, location: str) -> DataFrame:
@@ -34,3 +33,7 @@ def run_ingestion(
     if loaded.rebuilt or not is_complete(spark, f"{output}/rejects"):
         quarantine_rejects(spark, source, output)
     return loaded.lines
+
+
+def _loadable_lines(spark: SparkSession, source: str) -> DataFrame:
+    return accepted_lines(read_extract(spark, source))

@@ -14,7 +14,6 @@ from tillwise.operators.features import feature_table
 from tillwise.operators.labels import DEFAULT_WINDOW, LabelWindow
 from tillwise.operators.sampling import stratified_split
 from tillwise.sources.snapshot import Snapshot
-from tillwise.sources.tables import read_lines
 from tillwise.storage import stored
 
 
@@ -39,8 +38,7 @@ def snapshot_lines(
     spark: SparkSession, lines_path: str, output: str, refresh: bool = False
 ) -> DataFrame:
     """The raw lines from the snapshot in ``output``, which is built from ``lines_path`` if need be."""
-    snapshot = Snapshot(spark, f"{output}/snapshot")
-    return snapshot.load_or_rebuild(lambda: read_lines(spark, lines_path), refresh).lines
+    return Snapshot(spark, f"{output}/snapshot").load_or_rebuild(lines_path, refresh=refresh).lines
 
 
 def prepare(raw: DataFrame, enriched: bool, window: LabelWindow = DEFAULT_WINDOW) -> Prepared:

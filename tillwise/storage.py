@@ -59,6 +59,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return system.exists(marker)
 
 
+def is_within(spark: SparkSession, location: str, folder: str) -> bool:
+    """Whether ``location`` is ``folder`` or lies below it, however the two are spelled."""
+    resolved = (_resolve(spark, name) for name in (location, folder))
+    inner, outer = (f"{system.makeQualified(path).toString()}/" for system, path in resolved)
+    return inner.startswith(outer)
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Write one small file, such as a report, to any Hadoop file system."""
     system, path = _resolve(spark, location)
