@@ -5,10 +5,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.samples import PLANTED_FEATURES
+from tests.samples import PLANTED_FEATURES, PLANTED_SCHEMA, planted_customers
 from tillwise.models import boosting
 from tillwise.models.learners import fit, training_side
 from tillwise.models.settings import Setting
+from tillwise.sources.tables import small_table
 
 SETTINGS = [
     Setting("forest", {"trees": 30, "depth": 5, "col_share": 0.7}),
@@ -27,9 +28,11 @@ def held_out_scores(model, split):
 
 
 @pytest.mark.parametrize("setting", SETTINGS, ids=lambda setting: setting.family)
-def test_trees_find_what_no_single_feature_shows(planted_split, training, setting):
+def test_trees_find_what_no_single_feature_shows(spark, training, setting):
     model = fit(training, setting)
-    scored = held_out_scores(model, planted_split)
+    # On the 300 held-out customers alone, the seed moves AUC by almost 0.01.
+    unseen = small_table(spark, planted_customers(5200)[1200:], PLANTED_SCHEMA)
+    scored = model.score(unseen).toPandas()
     labels = scored["repurchase"]
     assert brute_force.auc(scored["p"], labels) > brute_force.auc(scored["signal"], labels) + 0.03
     assert scored["p"].between(0, 1).all() and abs(scored["p"].mean() - labels.mean()) < 0.05
