@@ -18,22 +18,15 @@ _TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of ``line``, still in their quotes. A blank line has one, empty, field."""
-    around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ",", -1))
+    """The unquoted fields of ``line``. A blank line has one, empty, field."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    plain = F.split(line, ",", -1)
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(plain)
 
 
-def unquote(field: Column) -> Column:
-    """``field`` without its enclosing quotes, and with doubled quotes made single."""
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unescaped).otherwise(field)
-
-
-def field_text(field: Column) -> Column:
-    """The unquoted text of ``field``, or null if it stands for a missing value."""
-    missing = [*MISSING_TEXTS, *(f'"{text}"' for text in MISSING_TEXTS)]
-    return F.when(~field.isin(missing), unquote(field))
+def unless_missing(field: Column) -> Column:
+    """``field``, or null if it stands for a missing value."""
+    return F.when(~field.isin(*MISSING_TEXTS), field)
 
 
 def parse_whole_number(text: Column) -> Column:
@@ -49,3 +42,9 @@ def parse_price(text: Column) -> Column:
 def parse_timestamp(text: Column) -> Column:
     """A real moment written as ``yyyy-MM-dd HH:mm:ss``."""
     return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
+
+
+def _unquote(field: Column) -> Column:
+    inside = field.substr(F.lit(2), F.length(field) - 2)
+    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unescaped).otherwise(field)

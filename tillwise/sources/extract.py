@@ -81,7 +81,7 @@ def parse_records(extract: DataFrame) -> DataFrame:
     texts = (
         records.withColumn("fields", csv_text.split_fields(F.col("csv_line")))
         .withColumns({name: F.get("fields", F.col("places")[name]) for name in LINE_COLUMNS})
-        .withColumns({name: csv_text.field_text(F.col(name)) for name in LINE_COLUMNS})
+        .withColumns({name: csv_text.unless_missing(F.col(name)) for name in LINE_COLUMNS})
     )
     values = {f"{name}_value": parse(F.col(name)) for name, (parse, _) in TYPED_COLUMNS.items()}
     reason = F.coalesce(
@@ -137,8 +137,7 @@ def sheet_audit(extract: DataFrame) -> DataFrame:
 def _headers(extract: DataFrame) -> DataFrame:
     """Each header's cleaned ``names``, and the ``columns`` they fill, null where unknown."""
     column_of = F.create_map(*(F.lit(text) for pair in HEADERS.items() for text in pair))
-    fields = csv_text.split_fields(F.col("csv_line"))
-    names = F.transform(fields, lambda field: F.trim(csv_text.unquote(field)))
+    names = F.transform(csv_text.split_fields(F.col("csv_line")), lambda name: F.trim(name))
     return (
         extract.where(F.col("row_no") == 0)
         .select("sheet_id", names.alias("names"))
