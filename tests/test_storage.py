@@ -31,6 +31,21 @@ def test_a_checkpoint_no_longer_needs_its_source(spark, tmp_path):
     assert copy.count() == 5
 
 
+def test_a_rolling_checkpoint_removes_only_its_own_older_steps(spark):
+    bystander = storage.checkpointed(spark.range(3))
+    before = set(storage.child_names(spark, storage.shared_folder(spark)))
+
+    def added() -> set[str]:
+        return set(storage.child_names(spark, storage.shared_folder(spark))) - before
+
+    with storage.RollingCheckpoint() as checkpoint:
+        rows = bystander
+        for _ in range(3):
+            rows = checkpoint.replace_with(rows.selectExpr("id + 1 AS id"))
+        assert sorted(row.id for row in rows.collect()) == [3, 4, 5] and len(added()) == 1
+    assert not added() and bystander.count() == 3
+
+
 def test_concurrent_jobs_keep_their_order_and_the_callers_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "me")

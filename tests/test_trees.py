@@ -59,7 +59,7 @@ def test_growing_trees_in_stages_stays_close_to_growing_them_one_by_one(planted_
     setting = Setting("boost_depth", {"trees": 45, "depth": 3, "rate": 0.1, "row_share": 0.8})
     staged = boosting.fit_boosted(training, setting, seed=1)
     classical = boosting.fit_boosted(training, setting, seed=1, stage_step=0)
-    assert (len(staged.stages), len(classical.stages)) == (9, 45)
+    assert (len(staged.groves), len(classical.groves)) == (9, 45)
     fast, slow = (held_out_scores(model, planted_split) for model in (staged, classical))
     assert np.abs(fast["p"] - slow["p"]).mean() < 0.03
     labels = fast["repurchase"]
@@ -75,10 +75,16 @@ def test_stages_hold_every_tree_and_none_oversteps(trees, rate):
 
 def test_no_tree_exceeds_the_leaf_budget(training):
     model = fit(training, SETTINGS[2])
-    leaves = [(tree.numNodes + 1) // 2 for stage in model.stages for tree in stage.trees.trees]
+    leaves = [(tree.numNodes + 1) // 2 for grove in model.groves for tree in grove.model.trees]
     assert len(leaves) == 40 and 6 < max(leaves) <= 12
 
 
+def test_a_deep_forest_is_divided_into_groves_with_different_trees(training):
+    groves = fit(training, Setting("forest", {"trees": 51, "depth": 10})).groves
+    assert [(grove.model.getNumTrees, grove.weight) for grove in groves] == [(26, 26 / 51), (25, 25 / 51)]
+    assert groves[0].model.trees[0].featureImportances != groves[1].model.trees[0].featureImportances
+
+
 def test_weighting_buyers_raises_the_scores(planted_split, training):
     light, heavy = (
         held_out_scores(fit(training, Setting("boost_depth", params)), planted_split)["p"].mean()

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.labels import LABEL
@@ -79,12 +79,12 @@ class ConstantModel:
 
 
 def partition_count(rows: int) -> int:
-    """How many partitions to train on: 5 for 10,000 rows and about 1,600 for a billion.
+    """How many partitions to train on: 3 for 10,000 rows and 1,000 for a billion.
 
     In every pass each task scans its rows and then ships statistics of a fixed, large, size. The
     square root keeps these two costs in balance.
     """
-    return max(1, math.isqrt(rows // 400))
+    return max(1, math.isqrt(rows // 1000))
 
 
 def with_vector(customers: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -94,11 +94,6 @@ def with_vector(customers: DataFrame, names: Sequence[str]) -> DataFrame:
     return customers.withColumn(VECTOR, array_to_vector(feature_array(names)))
 
 
-def positive_probability() -> Column:
-    """``p`` from the output of an MLlib classifier."""
-    return vector_to_array("probability")[1].alias("p")
-
-
 def as_shares(names: Sequence[str], weights: np.ndarray) -> dict[str, float]:
     """Non-negative ``weights`` by name, scaled to add up to 1 unless they are all 0."""
     return dict(zip(names, (weights / (weights.sum() or 1.0)).tolist(), strict=True))

@@ -37,6 +37,10 @@ def with_running(
     earlier value, null if there is none. ``order`` must tell the rows of a group apart, and its
     first column must be a finite number. ``rows`` is computed once, when this function is called.
     """
+    if not by:
+        # Spark warns about every window without a key, even over a range of a checked size.
+        grouped = rows.withColumn("_all", F.lit(True))
+        return with_running(grouped, ["_all"], order, sums, maxima).drop("_all")
     rows = checkpointed(rows)
     ranges = min(math.ceil(rows.count() / ROWS_PER_RANGE), MAX_RANGES)
     if ranges <= 1:
