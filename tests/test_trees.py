@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.samples import PLANTED_FEATURES, PLANTED_SCHEMA, planted_customers
-from tillwise.models import boosting
-from tillwise.models.learners import fit, training_side
+from tillwise.models.boosting import stage_sizes
+from tillwise.models.learners import fit, fit_all, training_side
 from tillwise.models.settings import Setting
 from tillwise.sources.tables import small_table
 
@@ -55,20 +55,24 @@ def test_neither_row_order_nor_the_hold_out_changes_a_fit(planted_split, trainin
     assert first["p"].tolist() == second["p"].tolist()
 
 
-def test_growing_trees_in_stages_stays_close_to_growing_them_one_by_one(planted_split, training):
-    setting = Setting("boost_depth", {"trees": 45, "depth": 3, "rate": 0.1, "row_share": 0.8})
-    staged = boosting.fit_boosted(training, setting, seed=1)
-    classical = boosting.fit_boosted(training, setting, seed=1, stage_step=0)
-    assert (len(staged.groves), len(classical.groves)) == (9, 45)
+@pytest.mark.parametrize(("row_share", "stages"), [(0.8, 9), (1.0, 23)])
+def test_stages_stay_close_to_growing_trees_one_by_one(planted_split, training, row_share, stages):
+    params = {"trees": 45, "depth": 3, "rate": 0.1, "row_share": row_share}
+    settings = {
+        "staged": Setting("boost_depth", params),
+        "classical": Setting("boost_depth", {**params, "stage_step": 0}),
+    }
+    staged, classical = fit_all(training, settings, seed=1).values()
+    assert (len(staged.groves), len(classical.groves)) == (stages, 45)
     fast, slow = (held_out_scores(model, planted_split) for model in (staged, classical))
     assert np.abs(fast["p"] - slow["p"]).mean() < 0.03
     labels = fast["repurchase"]
     assert brute_force.auc(fast["p"], labels) > brute_force.auc(slow["p"], labels) - 0.01
 
 
-@given(st.integers(1, 800), st.floats(0.005, 1))
-def test_stages_hold_every_tree_and_none_oversteps(trees, rate):
-    sizes = boosting.stage_sizes(trees, rate)
+@given(st.integers(1, 800), st.floats(0.005, 1), st.floats(0.5, 1))
+def test_stages_hold_every_tree_and_none_oversteps(trees, rate, share):
+    sizes = stage_sizes(Setting("boost_depth", {"trees": trees, "rate": rate, "row_share": share}))
     assert sum(sizes) == trees and min(sizes) >= 1
     assert max(sizes) * rate <= 1 + 1e-9 and (sizes[0] == 1 or sizes[0] * rate <= 0.5 + 1e-9)
 

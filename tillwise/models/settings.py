@@ -12,8 +12,17 @@ Value = int | float | str
 MAX_DEPTH = 30
 
 # The parameters of each model family, with the values that apply when a setting leaves one out.
-_BOOSTING = {"trees": 100, "rate": 0.1, "row_share": 1.0, "col_share": 1.0, "l1": 0.0, "l2": 0.0}
-_BOOSTING |= {"min_gain": 0.0, "pos_weight": 1.0}
+_BOOSTING = {
+    "trees": 100,
+    "rate": 0.1,
+    "row_share": 1.0,
+    "col_share": 1.0,
+    "l1": 0.0,
+    "l2": 0.0,
+    "min_gain": 0.0,
+    "pos_weight": 1.0,
+    "stage_step": 0.5,
+}
 DEFAULTS: dict[str, dict[str, Value]] = {
     "logistic": {"l2": 1.0},
     "forest": {"trees": 100, "depth": 10, "min_split": 2, "min_leaf": 1, "col_share": "sqrt"},
