@@ -1,9 +1,7 @@
 """Comparing a DataFrame with expected rows, whatever their order."""
 
-import io
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -32,7 +30,7 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def assert_rows(frame: DataFrame, expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
-    """``frame`` has exactly the ``expected`` rows. Only doubles may differ, within ``tolerance``."""
+    """``frame`` has the ``expected`` rows. Only doubles may differ, within ``tolerance``."""
     actual = sorted(map(tuple, frame.collect()), key=_order)
     expected = sorted(map(tuple, expected), key=_order)
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
@@ -42,9 +40,8 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence], tolerance: float
 
 def physical_plan(frame: DataFrame) -> str:
     """What ``explain("formatted")`` prints."""
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(frame._jdf.queryExecution(), "formatted")
 
 
 def _order(row: tuple) -> tuple:

@@ -5,8 +5,7 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tests import samples
-from tillwise.operators import isotonic, lookup, ordering
+from tests import quick_settings, samples
 from tillwise.operators.sampling import stratified_split
 from tillwise.session import local_session
 from tillwise.sources.tables import LINE_SCHEMA, small_table
@@ -14,7 +13,7 @@ from tillwise.sources.tables import LINE_SCHEMA, small_table
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = local_session(cores=4, memory="4g")
+    session = local_session(cores=8, memory="8g")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -28,7 +27,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    """The standard tables with about 2,000 customers: enough to judge a model."""
+    """The standard tables with about 2,000 customers: enough to measure accuracy."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -55,11 +54,7 @@ def planted_split(spark) -> DataFrame:
 
 @pytest.fixture
 def as_if_large(monkeypatch) -> None:
-    """Lower the size thresholds, so that small tables take the routes meant for large ones."""
-    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 7)
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(isotonic, "SCORES_PER_STRETCH", 5)
-    monkeypatch.setattr(isotonic, "WIDENING", 4)
+    quick_settings.lower_size_thresholds(monkeypatch)
 
 
 @pytest.fixture(params=["small", "large"])

@@ -1,7 +1,10 @@
-"""Models and search spaces with few trees, for tests of the steps around the fits."""
+"""Small sizes for tests: models and search spaces with few trees, and low row thresholds."""
+
+import pytest
 
 from tillwise.models.adaptive_search import Choice, Range
 from tillwise.models.settings import Setting
+from tillwise.operators import isotonic, lookup, ordering
 
 BASES = {
     "forest": Setting("forest", {"trees": 10, "depth": 4}),
@@ -16,3 +19,11 @@ SPACES = {
     "boost_depth": {"trees": Range(4, 8), "depth": Range(1, 3), "rate": Range(0.01, 0.1, log=True)},
     "forest": {"trees": Range(3, 6), "depth": Range(2, 3), "col_share": Choice(("sqrt", 0.7))},
 }
+
+
+def lower_size_thresholds(patch: pytest.MonkeyPatch) -> None:
+    """Make small tables take the routes that are meant for large ones."""
+    patch.setattr(ordering, "ROWS_PER_RANGE", 7)
+    patch.setattr(lookup, "MAX_BROADCAST_ROWS", 0)
+    patch.setattr(isotonic, "SCORES_PER_STRETCH", 5)
+    patch.setattr(isotonic, "WIDENING", 4)

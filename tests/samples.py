@@ -100,7 +100,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
 
 def _awkward_lines(rng: random.Random) -> list[tuple]:
     cutoff, tick = datetime(2011, 6, 9), timedelta(microseconds=1)
-    edges = [cutoff + timedelta(days=d) + k * tick for d in (-90, -60, -30, 0, 180) for k in (-1, 0, 1)]
+    limits = [cutoff + timedelta(days=days) for days in (-90, -60, -30, 0, 180)]
+    edges = [limit + ticks * tick for limit in limits for ticks in (-1, 0, 1)]
     codes = ["POST", "POST ", "m", "c2", "C3", "bank charges", "CAFÉ", "", "test001", "A1", None]
     countries = [UK, UK, "united kingdom", f"{UK} ", "Île", "Zed", *"abcdefghi", "", None]
 
@@ -126,7 +127,8 @@ def _awkward_lines(rng: random.Random) -> list[tuple]:
                     None if customer == 5 else rng.choice(countries),
                 )
             )
-    rows += [line("0", "1", 1, "2009-10-31 23:59:59", 1, 7), *rng.choices(rows, k=60), *rows[:1] * 9]
+    stray = line("0", "1", 1, "2009-10-31 23:59:59", 1, 7)
+    rows += [stray, *rng.choices(rows, k=60), *rows[:1] * 9]
     rng.shuffle(rows)
     return rows
 
@@ -168,7 +170,8 @@ def _awkward_fold_scores(rng: random.Random) -> list[tuple]:
         fold = customer % 4
         forest = None if fold == 0 else round(rng.random(), 1)
         label = 1 if fold == 3 else rng.randint(0, 1)
-        return (customer, fold, rng.choice([rng.random()] * 5 + [None]), rng.random(), forest, label)
+        boost_leaf = rng.choice([rng.random()] * 5 + [None])
+        return (customer, fold, boost_leaf, rng.random(), forest, label)
 
     return [row(customer) for customer in range(80)]
 
@@ -176,8 +179,9 @@ def _awkward_fold_scores(rng: random.Random) -> list[tuple]:
 def _awkward_trials(rng: random.Random) -> list[tuple]:
     values = [None, 0.7, 0.7, 0.80005, 0.80015, 0.8125, 0.79]
     params = [{}, {"trees": "100", "l2": "1e-08", "l1": "0.10"}, {"a_b": "1", "a": "sqrt", "B": ""}]
+    families = ["forest", "boost_leaf"]
     rows = [
-        (study, number, rng.choice(["forest", "boost_leaf"]), value, rng.choice(params), 1.5 * number)
+        (study, number, rng.choice(families), value, rng.choice(params), 1.5 * number)
         for study, size in [(1, 40), (2, 1), (3, 6)]
         for number in rng.sample(range(60), size)
         for value in [None if study == 3 else rng.choice(values)]
@@ -186,7 +190,10 @@ def _awkward_trials(rng: random.Random) -> list[tuple]:
 
 
 _SEARCH_REPORTS = [
-    {"best_model_type": "forest", "best_params": {"model": "forest", "trees": 5, "col_share": "0.5"}},
+    {
+        "best_model_type": "forest",
+        "best_params": {"model": "forest", "trees": 5, "col_share": "0.5"},
+    },
     {"best_params": {"l1": 1e-8, "rate": 0.25}, "best_cv_auc": 1},
     {"best_model_type": "boost_leaf", "top_10_trials": [{"best_params": {"trees": 1}}]},
 ]

@@ -1,10 +1,14 @@
 from datetime import datetime
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from tests.comparison import assert_rows
 from tests.samples import HEADER, WORKED_LINES, awkward_tables, csv_line
 from tillwise.sources import extract
-from tillwise.sources.tables import SCHEMAS, small_table
+from tillwise.sources.parts import read_parts
+from tillwise.sources.tables import LINE_TYPES, SCHEMAS, small_table
 
 
 def sheet(spark, *texts: str):
@@ -36,12 +40,14 @@ def test_each_broken_form_gets_its_reason(spark):
         "12.5,,,": "bad_customer",
         "nan,,,": "bad_customer",
     }
-    rejects = extract.rejected_records(sheet(spark, "CustomerID,Price,InvoiceDate,Quantity", *reasons))
+    header = "CustomerID,Price,InvoiceDate,Quantity"
+    rejects = extract.rejected_records(sheet(spark, header, *reasons))
     assert_rows(rejects.select("csv_line", "reason"), reasons.items())
 
 
 def test_extreme_but_well_formed_values_load_untrimmed(spark):
-    record = '" 1","",NaN,-9223372036854775808.0,2012-02-29 23:59:59,-999999999.999,007.0,"""x"", y"'
+    numbers = "-9223372036854775808.0,2012-02-29 23:59:59,-999999999.999,007.0"
+    record = f'" 1","",NaN,{numbers},"""x"", y"'
     moment = datetime(2012, 2, 29, 23, 59, 59)
     expected = (" 1", None, None, -(2**63), moment, Decimal("-999999999.999"), 7, '"x", y')
     assert_rows(extract.accepted_lines(sheet(spark, HEADER, record)), [expected])
@@ -49,13 +55,16 @@ def test_extreme_but_well_formed_values_load_untrimmed(spark):
 
 def test_a_very_long_field_full_of_quotes_survives(spark):
     description = 'a "b", ' * 30_000
-    loaded = extract.accepted_lines(sheet(spark, "Description,Quantity", csv_line([description, 2])))
+    record = csv_line([description, 2])
+    loaded = extract.accepted_lines(sheet(spark, "Description,Quantity", record))
     assert_rows(loaded.select("description", "quantity"), [(description, 2)])
 
 
 def test_csv_files_round_trip_even_when_read_in_many_splits(spark, tmp_path, set_conf, either_size):
     set_conf("spark.sql.files.maxPartitionBytes", "4000")
-    lines = [row for row in awkward_tables()["invoice_lines"] if "" not in row and not row[4].microsecond]
+    # The text form has neither empty values nor fractions of a second.
+    awkward = awkward_tables()["invoice_lines"]
+    lines = [row for row in awkward if "" not in row and not row[4].microsecond]
     header = HEADER.split(",")
     files = {
         "in order.csv": [header, *lines, ["cut short"]],
@@ -68,3 +77,24 @@ def test_csv_files_round_trip_even_when_read_in_many_splits(spark, tmp_path, set
 
     assert_rows(extract.accepted_lines(sheets), lines + WORKED_LINES)
     assert_rows(extract.rejected_records(sheets).select("row_no"), [(len(lines) + 1,)])
+
+
+def test_parquet_parts_with_spreadsheet_headers_are_appended(spark, tmp_path, worked_lines, caplog):
+    moment = datetime(2011, 1, 2, 3, 4)
+    sheet_columns = {
+        "Customer ID ": [12345.0, float("nan")],
+        " Invoice": [1001, 1002],
+        "Price": [1.1, 2.55],
+        "Quantity": ["3.0", "NaN"],
+        "InvoiceDate": [moment, moment],
+        "Notes": ["a", "b"],
+    }
+    pq.write_table(pa.table(sheet_columns), tmp_path / "sheet.parquet")
+    worked_lines.write.parquet(str(tmp_path / "standard"))
+
+    lines = read_parts(spark, str(tmp_path / "sheet.parquet"), str(tmp_path / "standard"))
+
+    assert lines.dtypes == list(LINE_TYPES.items()) and "no column for stock_code" in caplog.text
+    first = ("1001", None, None, 3, moment, Decimal("1.1"), 12345, None)
+    second = ("1002", None, None, None, moment, Decimal("2.55"), None, None)
+    assert_rows(lines, [first, second, *WORKED_LINES])

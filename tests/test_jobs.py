@@ -42,13 +42,15 @@ def test_the_baseline_job_writes_tables_and_a_report_that_agree(spark, small_dir
     for model, scores in pd.read_parquet(tmp_path / "holdout_scores").groupby("model"):
         assert len(scores) == rows["n_test"][model] == math.ceil(rows["n_customers"][model] / 4)
         assert rows["auc"][model] == pytest.approx(brute_force.auc(scores["p"], scores["y"]))
-    assert set(pd.read_parquet(tmp_path / "roc_points")["model"]) == set(rows.index) - {"boost_leaf"}
+    curves = pd.read_parquet(tmp_path / "roc_points")
+    assert set(curves["model"]) == set(rows.index) - {"boost_leaf"}
     for table in ("calibration", "decile_rates"):
         assert set(pd.read_parquet(tmp_path / table)["model"]) == {final}
     for table in ("monthly_revenue", "top_countries", "label_balance", "rfm_histograms"):
         assert len(pd.read_parquet(tmp_path / table)) > 1
     columns = ["model", "auc", "ap", "brier", "is_final"]
-    reported = saved_reports.model_metrics(read_saved_reports(spark, str(tmp_path / "metrics.json")))
+    saved = read_saved_reports(spark, str(tmp_path / "metrics.json"))
+    reported = saved_reports.model_metrics(saved)
     assert_rows(reported.select(columns), result.select(columns).collect())
 
 

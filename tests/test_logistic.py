@@ -61,13 +61,15 @@ def test_stored_scores_are_blended_by_the_exact_top_model(spark, awkward_dir):
     stored = inputs.scores(spark, awkward_dir).toPandas()
     wide = stored.pivot(index="customer_id", columns="model", values="p").add_prefix("p_")
     wide = wide[BASE_MODELS].dropna()
-    blended = models.stack_blend(spark, awkward_dir).toPandas().set_index("customer_id").sort_index()
+    blended = models.stack_blend(spark, awkward_dir).toPandas()
+    blended = blended.set_index("customer_id").sort_index()
     assert np.array_equal(blended[BASE_MODELS].reset_index(), wide.reset_index())
     assert blended["p"].to_numpy() == pytest.approx(exact.predict(wide), abs=1e-8)
 
 
 def test_the_backtest_trains_in_one_quarter_and_tests_two_later(spark, small_dir):
-    rolling = dict(list(features.rolling_cutoff_features(spark, small_dir).toPandas().groupby("cutoff")))
+    table = features.rolling_cutoff_features(spark, small_dir).toPandas()
+    rolling = dict(list(table.groupby("cutoff")))
     results = sorted(models.rolling_cutoff_backtest(spark, small_dir).collect())
     assert [row.test_cutoff for row in results] == [
         date(2010, 12, 9),

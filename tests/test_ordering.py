@@ -14,8 +14,8 @@ from tillwise.sources.tables import small_table
 def test_running_totals_and_maxima_match_a_plain_loop(spark, either_size):
     rng = random.Random(1)
     rows = [
-        (rng.choice("aab"), rng.randrange(-9, 9), tie, rng.randrange(5), rng.choice([None, tie % 17]))
-        for tie in range(120)
+        (rng.choice("aab"), rng.randrange(-9, 9), tie, rng.randrange(5), rng.choice([None, peak]))
+        for tie, peak in enumerate(rng.choices(range(17), k=120))
     ]
     expected = []
     for row in rows:

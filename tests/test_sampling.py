@@ -14,7 +14,8 @@ def labelled(spark):
 
 
 def held_out(labelled, **options) -> set[int]:
-    return {row.customer_id for row in stratified_split(labelled, **options).where("is_test").collect()}
+    split = stratified_split(labelled, **options)
+    return {row.customer_id for row in split.where("is_test").collect()}
 
 
 @given(st.integers(0, 10**12), st.integers(0, 10**12))

@@ -2,7 +2,6 @@
 
 from pathlib import Path
 
-import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -65,11 +64,12 @@ def test_a_running_stream_can_be_read_between_batches(spark, small_dir, tmp_path
     stream = revenue.start(stream_table(spark, small_dir, "invoice_lines"), every="1 second")
     try:
         stream.processAllAvailable()
-        months: pd.DataFrame = revenue.read().toPandas()
+        months = revenue.read().toPandas()
         assert stream.isActive
     finally:
         stream.stop()
-    assert months["n_lines"].sum() == inputs.valid(spark, small_dir).dropna(subset="country").count()
+    with_country = inputs.valid(spark, small_dir).dropna(subset="country")
+    assert months["n_lines"].sum() == with_country.count()
 
 
 def test_labels_cannot_start_before_customers_are_enrolled(spark, small_dir, tmp_path):

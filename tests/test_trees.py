@@ -51,7 +51,8 @@ def test_neither_row_order_nor_the_hold_out_changes_a_fit(planted_split, trainin
         }
     )
     again = training_side(spoiled, PLANTED_FEATURES)
-    first, second = (held_out_scores(fit(rows, setting), planted_split) for rows in (training, again))
+    models = (fit(training, setting), fit(again, setting))
+    first, second = (held_out_scores(model, planted_split) for model in models)
     assert first["p"].tolist() == second["p"].tolist()
 
 
@@ -84,9 +85,10 @@ def test_no_tree_exceeds_the_leaf_budget(training):
 
 
 def test_a_deep_forest_is_divided_into_groves_with_different_trees(training):
-    groves = fit(training, Setting("forest", {"trees": 51, "depth": 10})).groves
-    assert [(grove.model.getNumTrees, grove.weight) for grove in groves] == [(26, 26 / 51), (25, 25 / 51)]
-    assert groves[0].model.trees[0].featureImportances != groves[1].model.trees[0].featureImportances
+    first, second = fit(training, Setting("forest", {"trees": 51, "depth": 10})).groves
+    assert (first.model.getNumTrees, second.model.getNumTrees) == (26, 25)
+    assert (first.weight, second.weight) == (26 / 51, 25 / 51)
+    assert first.model.trees[0].featureImportances != second.model.trees[0].featureImportances
 
 
 def test_weighting_buyers_raises_the_scores(planted_split, training):
@@ -104,7 +106,7 @@ def test_one_label_gives_a_constant_score(planted_split):
 
 
 def test_parameters_that_cannot_be_honoured_are_reported(caplog):
-    setting = Setting("boost_leaf", {"leaves": 63, "l1": 0, "l2": 0.5, "rate": 0.1, "colour": "red"})
+    setting = Setting("boost_leaf", {"leaves": 63, "l1": 0, "l2": 0.5, "rate": 0.1, "colour": 3})
     assert set(setting.unhonoured()) == {"leaves", "l2", "colour"}
     setting.warn_unhonoured()
     assert "l2=0.5 ignored" in caplog.text
@@ -118,4 +120,4 @@ def test_a_column_share_of_one_means_all_columns():
 
 def test_an_unknown_family_is_refused():
     with pytest.raises(ValueError, match="Unknown model family"):
-        Setting("oracle")
+        Setting("shrub")

@@ -89,6 +89,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if "cutoff" in options:
         options["window"] = LabelWindow(options.pop("cutoff"), options.pop("horizon_days"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tillwise").setLevel(logging.INFO)
     try:
         job(spark or build_session(), **options).show(truncate=40)
     except NoUsableReport as error:

@@ -45,7 +45,8 @@ class LogisticModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LogisticModel":
         """Read a model that ``save`` wrote."""
-        *features, intercept = read_report(spark, path, f"terms array<struct<{TERMS_SCHEMA}>>").first()[0]
+        saved = read_report(spark, path, f"terms array<struct<{TERMS_SCHEMA}>>").first()
+        *features, intercept = saved.terms
         scalings = {row.term: Scaling(row.center, row.scale) for row in features}
         return cls(scalings, {row.term: row.coefficient for row in features}, intercept.coefficient)
 
@@ -62,9 +63,9 @@ class LogisticModel:
 
     def score(self, customers: DataFrame) -> DataFrame:
         inputs = _scaled_inputs(self.scalings)
-        log_odds = sum((w * inputs[name] for name, w in self.weights.items()), F.lit(self.intercept))
+        log_odds = sum(weight * inputs[name] for name, weight in self.weights.items())
         named = _with_named_features(customers, tuple(self.weights))
-        return named.select(*customers.columns, sigmoid(log_odds).alias("p"))
+        return named.select(*customers.columns, sigmoid(log_odds + self.intercept).alias("p"))
 
     def importances(self) -> dict[str, float]:
         return as_shares(list(self.weights), np.abs(list(self.weights.values())))
@@ -98,9 +99,10 @@ def _newton(examples: DataFrame, n_features: int, l2: float) -> list[float] | No
     ``log(cosh(tiny * w / 2))``, which is ``(tiny * w) ** 2 / 8`` to ten digits.
     """
     tiny = 1e-5
+    penalty_inputs = (tiny * np.eye(n_features, n_features + 1)).tolist()
     penalties = small_table(
         examples.sparkSession,
-        [(row, 0.5, 4 * l2 / tiny**2) for row in (tiny * np.eye(n_features, n_features + 1)).tolist()],
+        [(inputs, 0.5, 4 * l2 / tiny**2) for inputs in penalty_inputs],
         "inputs array<double>, label double, weight double",
     )
     observed = examples.select(F.array_append("inputs", 1.0).alias("inputs"), "label", F.lit(1.0))
@@ -132,6 +134,7 @@ def _scaled_inputs(scalings: Mapping[str, Scaling]) -> dict[str, Column]:
 
 
 def _with_named_features(rows: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """Unpack the vector of training rows. Other rows have the named columns already."""
     if VECTOR not in rows.columns:
         return rows
     values = rows.withColumn("_values", vector_to_array(VECTOR))

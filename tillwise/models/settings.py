@@ -59,6 +59,13 @@ class Setting:
         share = self["col_share"]
         return share if share in ("sqrt", "log2") else str(float(share))
 
+    @property
+    def effect(self) -> tuple:
+        """Equal for settings that differ only in parameters that the learner ignores."""
+        ignored = {name for name, note in self.unhonoured().items() if note.startswith("ignored")}
+        applied = {name: value for name, value in self.params.items() if name not in ignored}
+        return self.family, frozenset(applied.items())
+
     def as_report(self) -> dict[str, Value]:
         """The form that ``best_params`` has in a report."""
         return {"model": self.family, **self.params}
@@ -84,8 +91,8 @@ class Setting:
     def warn_unhonoured(self) -> None:
         """Log what ``unhonoured`` finds."""
         if notes := self.unhonoured():
-            details = "; ".join(f"{name}={self.params[name]} {note}" for name, note in notes.items())
-            log.warning("%s: %s", self.family, details)
+            details = (f"{name}={self.params[name]} {note}" for name, note in notes.items())
+            log.warning("%s: %s", self.family, "; ".join(details))
 
 
 # The untuned models that every comparison starts from.

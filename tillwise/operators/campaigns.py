@@ -78,7 +78,8 @@ def campaign_thresholds(
         campaign = F.struct(
             profit.alias("profit"), "p", contacted.alias("contacted"), F.col("tp").alias("reached")
         )
-        return F.struct(F.lit(cost).alias("cost"), F.max(F.when(profit > 0, campaign)).alias("best"))
+        paying = F.when(profit > 0, campaign)
+        return F.struct(F.lit(cost).alias("cost"), F.max(paying).alias("best"))
 
     best = F.col("best")
     return (

@@ -1,7 +1,6 @@
 """How the distribution of customer features shifts from one cutoff to the next."""
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,7 +53,7 @@ def feature_drift(
         customers.sparkSession,
         [
             (comparison, place, cutoff.date(), name)
-            for comparison, (_, cutoff) in enumerate(pairwise(cutoffs), start=1)
+            for comparison, cutoff in enumerate(cutoffs[1:], start=1)
             for place, name in enumerate(names)
         ],
         "comparison bigint, place int, cutoff date, feature string",

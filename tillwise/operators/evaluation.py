@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.scores import CALIBRATION_BINS, calibration_bin, is_scored, squared_error
 from tillwise.operators.labels import LABEL
 from tillwise.operators.ordering import with_position, with_running
+from tillwise.sources.tables import small_table
 from tillwise.storage import checkpointed
 
 BY_MODEL = ("model",)
@@ -157,9 +158,7 @@ def single_feature_auc(customers: DataFrame, names: Sequence[str]) -> DataFrame:
         F.avg(F.when(F.col("y") == 0, F.col("value"))).alias("mean_negative"),
     )
     areas = leaderboard(cells.withColumn("p", F.round("value", FEATURE_DECIMALS)), ["place"])
-    features = customers.sparkSession.range(1).select(
-        F.posexplode(F.lit(list(names))).alias("place", "feature")
-    )
+    features = small_table(customers.sparkSession, enumerate(names), "place int, feature string")
     return features.join(areas.join(means, "place"), "place", "left").select(
         "feature", "auc", "mean_positive", "mean_negative"
     )

@@ -74,7 +74,7 @@ class LabelWindow(Windowing):
 
 @dataclass(frozen=True)
 class RollingWindows(Windowing):
-    """Several cutoffs with one horizon. Lines repeat per ``cutoff``, so all share the same scans."""
+    """Several cutoffs with one horizon. Lines repeat per ``cutoff``, so all share each scan."""
 
     cutoffs: tuple[datetime, ...]
     horizon_days: int = HORIZON_DAYS

@@ -26,4 +26,4 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), list(keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -60,9 +60,10 @@ def with_running(
     def merged(names: Sequence[str], combine: Callable[[Column, Column], Column]) -> dict:
         return {f"{c}_before": combine(F.col(f"{c}_before"), F.col("_in")[c]) for c in names}
 
+    # The rows are already partitioned by these keys. The hint keeps Spark from broadcasting them.
     return (
         _with_earlier(ranged, keys, order, sums, maxima)
-        .join(carried, keys)
+        .join(carried.hint("shuffle_hash"), keys)
         .withColumns(merged(sums, lambda own, earlier: own + earlier) | merged(maxima, F.greatest))
         .drop(_RANGE, "_in")
     )
@@ -76,9 +77,8 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str], name
 
 def top_rows(rows: DataFrame, order: Sequence[Column], limit: int, name: str) -> DataFrame:
     """The first ``limit`` rows in ``order``, numbered from 1. Each task keeps only its own best."""
-    return rows.orderBy(*order).limit(limit).withColumn(
-        name, F.row_number().over(Window.orderBy(*order))
-    )
+    first = rows.orderBy(*order).limit(limit)
+    return first.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
 def ranked_values(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillwise.functions.lines import MONEY
 from tillwise.operators.cleaning import valid_lines
 from tillwise.sources.keyed_table import KeyedTable
-from tillwise.sources.tables import read_lines, small_table
+from tillwise.sources.parts import read_parts
+from tillwise.sources.tables import small_table
 from tillwise.storage import checkpointed
 
 _TOTALS = (
@@ -41,7 +42,8 @@ class CustomerTotals:
             .when(F.col("last_load") == latest, "updated")
             .otherwise("unchanged")
         )
-        return self._totals.read(latest).withColumn("status", status).drop("first_load", "last_load")
+        totals = self._totals.read(latest)
+        return totals.withColumn("status", status).drop("first_load", "last_load")
 
     def merge(self, raw: DataFrame, load_id: str) -> bool:
         """Add the valid lines of a load. Returns False, changing nothing, if it is already in."""
@@ -86,7 +88,7 @@ class CustomerTotals:
 def run_merge(spark: SparkSession, lines_path: str, load_id: str, output: str) -> DataFrame:
     """Merge a load of lines into the stored customer totals, once, and return the totals."""
     totals = CustomerTotals(spark, f"{output}/customer_totals")
-    totals.merge(read_lines(spark, lines_path), load_id)
+    totals.merge(read_parts(spark, lines_path), load_id)
     return totals.read()
 
 

@@ -37,7 +37,7 @@ class Prepared:
 def snapshot_lines(
     spark: SparkSession, lines_path: str, output: str, refresh: bool = False
 ) -> DataFrame:
-    """The raw lines from the snapshot in ``output``, which is built from ``lines_path`` if need be."""
+    """The raw lines from the snapshot in ``output``, built from ``lines_path`` if need be."""
     return Snapshot(spark, f"{output}/snapshot").load_or_rebuild(lines_path, refresh=refresh).lines
 
 
@@ -54,5 +54,8 @@ def write_tables(
     spark: SparkSession, output: str, tables: Mapping[str, Callable[[], DataFrame]]
 ) -> dict[str, DataFrame]:
     """Build and write named tables side by side, each replacing ``output/<name>``."""
-    written = map_concurrently(spark, lambda name: stored(tables[name](), f"{output}/{name}"), tables)
-    return dict(zip(tables, written, strict=True))
+
+    def write(name: str) -> DataFrame:
+        return stored(tables[name](), f"{output}/{name}")
+
+    return dict(zip(tables, map_concurrently(spark, write, tables), strict=True))

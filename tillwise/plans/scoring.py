@@ -11,7 +11,8 @@ from tillwise.models.training import TrainingSet
 from tillwise.operators.cleaning import clean_lines
 from tillwise.operators.features import BASE_FEATURES, base_features
 from tillwise.operators.labels import DEFAULT_WINDOW, LabelWindow, RollingWindows
-from tillwise.sources.tables import read_lines, small_table
+from tillwise.sources.parts import read_parts
+from tillwise.sources.tables import small_table
 from tillwise.storage import checkpointed, stored
 
 MODEL_FILE = "model.json"
@@ -25,9 +26,9 @@ def run_scoring(
     """Save a logistic model, and write and return its ``scores`` for all customers today.
 
     "Today" is the day after the latest clean line, and customers who are new since the cutoff are
-    scored too. If the training customers all have one label, no model is saved and nobody is scored.
+    scored too. Unless both labels occur in training, no model is saved and nobody is scored.
     """
-    lines = clean_lines(read_lines(spark, lines_path))
+    lines = clean_lines(read_parts(spark, lines_path))
     latest = lines.agg(F.max("invoice_ts")).first()[0] or window.cutoff
     as_of = datetime.combine(latest.date() + timedelta(days=1), time.min)
     both = RollingWindows((window.cutoff, as_of), window.horizon_days)

@@ -57,7 +57,8 @@ _DECILES_CTE = """
     ),
     placed AS (
         SELECT scored.*,
-            CAST(if(count(*) > 1, greatest(count(*) FILTER (low < p) - 1, 0), NULL) AS INT) AS decile
+            CAST(if(count(*) > 1, greatest(count(*) FILTER (low < p) - 1, 0), NULL) AS INT)
+                AS decile
         FROM scored JOIN edges USING (model) GROUP BY ALL
     ),
     segments AS (

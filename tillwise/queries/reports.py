@@ -85,11 +85,13 @@ SAVED_MODEL_METRICS_SQL = f"""
 TOP_FEATURES_SQL = f"""
     WITH reports AS (SELECT *, {_DOCUMENT_SQL} AS doc FROM saved_metrics),
     entries AS (
-        SELECT *, unnest(map_entries(CAST(doc -> 'feature_importance' AS MAP(VARCHAR, DOUBLE)))) AS e
+        SELECT *,
+            unnest(map_entries(CAST(doc -> 'feature_importance' AS MAP(VARCHAR, DOUBLE)))) AS e
         FROM reports
     )
     SELECT report_id,
-        CAST(row_number() OVER (PARTITION BY report_id ORDER BY e.value DESC, e.key) AS INT) AS rank,
+        CAST(row_number() OVER (PARTITION BY report_id ORDER BY e.value DESC, e.key) AS INT)
+            AS rank,
         e.key AS feature, e.value AS importance
     FROM entries QUALIFY rank <= 15
 """

@@ -24,7 +24,8 @@ SETTINGS = {
 
 def build_session(name: str = "tillwise", extra: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master, memory and shared folder come from spark-submit."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(extra or {})}).getOrCreate()
+    settings = {**SETTINGS, **(extra or {})}
+    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 
 
 def local_session(cores: int, memory: str = "8g") -> SparkSession:

@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwise.sources.tables import small_table
 from tillwise.storage import child_names, is_complete
@@ -30,7 +31,7 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, version: int) -> DataFrame:
         """Store ``changes``, at most one row per key, as ``version``, and read them back."""
-        columns = self._empty().columns
+        columns = StructType.fromDDL(self.schema).names
         changes.select(*columns).write.mode("overwrite").parquet(self._folder(version, "changes"))
         written = self._read(version, "changes")
         if version % COMPACT_EVERY == COMPACT_EVERY - 1:
@@ -41,7 +42,9 @@ class KeyedTable:
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or those after version ``as_of``. A new table is empty."""
         layers = [self._read(version, kind) for version, kind in self._layers(as_of)]
-        return self._overlay(layers[0], layers[1:]) if layers else self._empty()
+        if not layers:
+            return small_table(self.spark, [], self.schema)
+        return self._overlay(layers[0], layers[1:])
 
     def latest_version(self) -> int:
         """The number of the newest finished upsert, or -1 if there is none."""
@@ -75,8 +78,5 @@ class KeyedTable:
     def _read(self, version: int, kind: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._folder(version, kind))
 
-    def _empty(self) -> DataFrame:
-        return small_table(self.spark, [], self.schema)
-
     def _folder(self, version: int, kind: str) -> str:
         return f"{self.path}/{version:010d}-{kind}"

@@ -56,10 +56,11 @@ class CustomerProfiles(LiveTable):
         )
 
     def changed_rows(self, updates: DataFrame, version: int) -> DataFrame:
+        day_totals = ("first_ts", "last_ts", "n_lines", "monetary")
         # Rows of the finer grains have no day, so they collapse to one row per customer here.
         news = checkpointed(
             updates.groupBy("customer_id", "day").agg(
-                *(F.max(name).alias(name) for name in ("first_ts", "last_ts", "n_lines", "monetary")),
+                *(F.max(name).alias(name) for name in day_totals),
                 *(
                     F.count(F.when(F.col("is_new"), F.col(counted))).alias(name)
                     for name, counted in _DISTINCT.items()
@@ -112,7 +113,8 @@ class RepurchaseLabels(LiveTable):
     def enrol(self, raw: DataFrame) -> None:
         """Give every customer with clean history in ``raw`` the label 0, unless that was done."""
         if self.table.latest_version() < 0:
-            known = self.window.history(trimmed_lines(raw, self.cap)).select("customer_id").distinct()
+            history = self.window.history(trimmed_lines(raw, self.cap))
+            known = history.select("customer_id").distinct()
             waiting = {LABEL: F.lit(0), "first_repurchase_ts": F.lit(None).cast("timestamp_ntz")}
             self.table.upsert(known.withColumns(waiting), version=0)
 
