@@ -12,7 +12,7 @@ from tillwise.queries import evaluation, inputs, streams
 from tillwise.sources import keyed_table
 from tillwise.sources.tables import stream_table, table_path
 from tillwise.streaming.customers import RepurchaseLabels
-from tillwise.streaming.trading import MonthlyRevenue
+from tillwise.streaming.trading import DailyQuality, MonthlyRevenue
 
 SQL_OF = {
     "ingest": streams.MONTHLY_OUTCOMES_SQL,
@@ -72,6 +72,15 @@ def test_a_running_stream_can_be_read_between_batches(spark, small_dir, tmp_path
     assert months["n_lines"].sum() == with_country.count()
 
 
+def test_growing_state_lives_in_rocksdb_and_the_session_is_left_alone(spark, small_dir, tmp_path):
+    before = spark.conf.getAll
+    quality = DailyQuality(spark, str(tmp_path))
+    stream = quality.start(stream_table(spark, small_dir, "invoice_lines"))
+    stream.awaitTermination()
+    assert "rocksdbPutCount" in stream.lastProgress["stateOperators"][0]["customMetrics"]
+    assert spark.conf.getAll == before
+
+
 def test_labels_cannot_start_before_customers_are_enrolled(spark, small_dir, tmp_path):
     labels = RepurchaseLabels(spark, str(tmp_path), cap=None)
     with pytest.raises(RuntimeError, match="Enrol"):

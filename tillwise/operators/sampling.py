@@ -31,16 +31,17 @@ def stratified_split(
     digest = F.md5(F.concat_ws(":", F.lit(seed), F.col("customer_id")))
     shuffled = labelled.withColumn("_lot", F.conv(F.substring(digest, 1, 15), 16, 10).cast("long"))
     drawn = with_position(shuffled, [LABEL], ["_lot", "customer_id"], "draw")
+    drawn = checkpointed(drawn.select(*labelled.columns, "draw"))
     sizes = drawn.agg(*(F.count_if(F.col(LABEL) == label) for label in (0, 1))).first()
-    quotas = class_quotas(dict(enumerate(sizes)), test_share)
-    quota = F.when(F.col(LABEL) == 1, quotas[1]).otherwise(quotas[0])
-    split = drawn.select(*labelled.columns, "draw", (F.col("draw") < quota).alias("is_test"))
 
     # A table of few ranges sits in few tasks, and scoring it with a forest would leave cores idle.
     cores = labelled.sparkSession.sparkContext.defaultParallelism
     if sum(sizes) < cores * ROWS_PER_RANGE:
-        split = split.repartition(cores, "customer_id")
-    return checkpointed(split)
+        drawn = checkpointed(drawn.repartition(cores, "customer_id"))
+
+    quotas = class_quotas(dict(enumerate(sizes)), test_share)
+    quota = F.when(F.col(LABEL) == 1, quotas[1]).otherwise(quotas[0])
+    return drawn.withColumn("is_test", F.col("draw") < quota)
 
 
 def fold_of(folds: int = FOLDS) -> Column:

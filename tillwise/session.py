@@ -1,6 +1,8 @@
 """A Spark session with the settings that these jobs are tuned for."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,13 +16,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets Spark reclaim a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams never drop late rows, so their state grows and has to live off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_changing_settings = threading.Lock()
+
 
 def build_session(name: str = "tillwise", extra: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master, memory and shared folder come from spark-submit."""
@@ -38,3 +37,17 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
             "spark.sql.files.openCostInBytes": "512k",
         }
     )
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those of ``defaults`` that the session leaves unset."""
+    with _changing_settings:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

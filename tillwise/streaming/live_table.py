@@ -5,7 +5,7 @@ stored table under its batch number. After a stop, Spark replays the unfinished
 number, which replaces whatever that batch had written: nothing is lost or counted twice.
 
 No stream has a watermark. Invoices arrive months late and must still count, so state is kept for
-good; run with the RocksDB state store, as ``session.build_session`` does.
+good. Where it grows with the data it lives in RocksDB, off the heap.
 """
 
 from abc import ABC, abstractmethod
@@ -15,8 +15,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillwise.session import session_defaults
 from tillwise.sources.keyed_table import KeyedTable
 
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def triggered(writer: DataStreamWriter, checkpoint: str, every: str | None) -> DataStreamWriter:
     """Look for new files at an interval such as "1 minute", or with None, catch up and stop."""
@@ -43,6 +53,7 @@ class LiveTable(ABC):
 
     key: ClassVar[tuple[str, ...]]
     schema: ClassVar[str]
+    state_grows: ClassVar[bool] = True
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.location = location
@@ -64,7 +75,8 @@ class LiveTable(ABC):
             self.table.upsert(self.changed_rows(updates, version), version)
 
         writer = self.aggregate(arrivals).writeStream.outputMode("update").foreachBatch(apply)
-        return triggered(writer, f"{self.location}/checkpoint", every).start()
+        with session_defaults(arrivals.sparkSession, ROCKSDB_STATE if self.state_grows else {}):
+            return triggered(writer, f"{self.location}/checkpoint", every).start()
 
     def run(self, arrivals: DataFrame, every: str | None = None) -> DataFrame:
         """Run until the stream stops, by default when it has caught up, and return the table."""

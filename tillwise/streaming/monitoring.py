@@ -47,6 +47,7 @@ class Calibration(LiveTable):
 
     key = ("model", "bin")
     schema = "model string, bin int, n bigint, mean_p double, rate double, brier double"
+    state_grows = False
 
     def aggregate(self, arrivals: DataFrame) -> DataFrame:
         return calibration(arrivals)

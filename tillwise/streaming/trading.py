@@ -18,6 +18,7 @@ class MonthlyRevenue(LiveTable):
 
     key = ("month_end", "country")
     schema = "month_end date, country string, n_lines bigint, revenue_k double"
+    state_grows = False
 
     def __init__(self, spark: SparkSession, location: str, cap: Decimal | None) -> None:
         super().__init__(spark, location)
