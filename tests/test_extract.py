@@ -69,6 +69,7 @@ def test_csv_files_round_trip_even_when_read_in_many_splits(spark, tmp_path, set
     files = {
         "in order.csv": [header, *lines, ["cut short"]],
         "reversed.csv": [row[::-1] for row in [header, *WORKED_LINES]],
+        "no header.csv": WORKED_LINES[:2],
     }
     for name, rows in files.items():
         (tmp_path / name).write_text("\r\n".join(map(csv_line, rows)), encoding="utf-8-sig")
@@ -76,7 +77,10 @@ def test_csv_files_round_trip_even_when_read_in_many_splits(spark, tmp_path, set
     sheets = extract.read_extract(spark, str(tmp_path))
 
     assert_rows(extract.accepted_lines(sheets), lines + WORKED_LINES)
-    assert_rows(extract.rejected_records(sheets).select("row_no"), [(len(lines) + 1,)])
+    assert_rows(
+        extract.rejected_records(sheets).select("row_no", "reason"),
+        [(len(lines) + 1, "field_count"), (1, "no_header"), (2, "no_header")],
+    )
 
 
 def test_parquet_parts_with_spreadsheet_headers_are_appended(spark, tmp_path, worked_lines, caplog):

@@ -24,6 +24,18 @@ from tillwise.plans.segmentation import run_segmentation
 from tillwise.plans.tuning import run_tuning
 from tillwise.session import build_session
 
+SUMMARIES = {
+    "load": "load CSV sheets into a typed snapshot and quarantine the rest",
+    "explore": "profile new invoice lines",
+    "baseline": "fit and compare the baseline models on the 12 base features",
+    "tune": "search for the best model, try a stack, and save the winner",
+    "compare": "set the saved winner against the baselines",
+    "segment": "put every labelled customer in a campaign segment",
+    "score": "score all customers as of the latest line",
+    "merge": "add a load of lines to the stored customer totals",
+    "stream": "keep a table current as files arrive",
+}
+
 # Every argument that some job takes. Its destination is the name of the job's parameter.
 ARGUMENTS = {
     "source": {"help": "CSV files, or a .parquet table of their numbered rows"},
@@ -61,8 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
 
     def add(name: str, job: Callable[..., DataFrame], *arguments: str, **defaults) -> None:
-        summary = job.__doc__.splitlines()[0].replace("``", "")
-        command = commands.add_parser(name, help=summary, description=summary)
+        command = commands.add_parser(name, help=SUMMARIES[name], description=SUMMARIES[name])
         for argument in arguments:
             command.add_argument(argument, **ARGUMENTS[argument])
         command.set_defaults(job=job, **defaults)

@@ -46,7 +46,8 @@ def read_csv_sheets(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files as an extract whose ``sheet_id`` is the file's path.
 
     Large files are read in parallel splits. A line's number is its place in its split plus the
-    lengths of the splits before it. No record may span lines.
+    lengths of the splits before it. A file whose first line names no known column has lost its
+    header, and is numbered from 1. No record may span lines.
     """
     numbered = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("sheet_id"),
@@ -56,13 +57,17 @@ def read_csv_sheets(spark: SparkSession, path: str) -> DataFrame:
     )
     # Serial numbers depend on how splits are packed into tasks, so they are fixed by storing them.
     numbered = stored(numbered, scratch_path(spark, "sheets"))
+    names_a_column = F.col("csv_line").rlike(f'(^|,)[ "]*({"|".join(HEADERS)})[ "]*(,|$)')
+    header_serial = F.min(F.when((F.col("split") == 0) & names_a_column, F.col("serial")))
     splits = numbered.groupBy("sheet_id", "split").agg(
-        F.min("serial").alias("first_serial"), F.count("*").alias("n")
-    )
-    through_split = F.sum("n").over(Window.partitionBy("sheet_id").orderBy("split"))
-    shifts = splits.select(
-        "sheet_id", "split", (through_split - F.col("n") - F.col("first_serial")).alias("shift")
+        F.min("serial").alias("first_serial"),
+        F.count("*").alias("n"),
+        header_serial.eqNullSafe(F.min("serial")).alias("has_header"),
     )
+    so_far = Window.partitionBy("sheet_id").orderBy("split")
+    first_row_no = F.when(F.bool_or("has_header").over(so_far), 0).otherwise(1)
+    shift = first_row_no + F.sum("n").over(so_far) - F.col("n") - F.col("first_serial")
+    shifts = splits.select("sheet_id", "split", shift.alias("shift"))
     return join_lookup(numbered, shifts, ["sheet_id", "split"], spread_by="serial").select(
         "sheet_id", (F.col("serial") + F.col("shift")).alias("row_no"), "csv_line"
     )
