@@ -36,19 +36,32 @@ def materialised(frame: DataFrame, name: str) -> DataFrame:
     return stored(frame, scratch_path(frame.sparkSession, name))
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table of narrow rows may be broadcast."""
+    return table.count() <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Count a stored table of narrow rows and mark it for a broadcast or for a shuffle."""
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table.hint("merge")
+    """Mark a stored table of narrow rows for a broadcast join or else for a shuffle."""
+    return F.broadcast(table) if is_small(table) else table.hint("merge")
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str | Column
+def skew_safe_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str | Column,
+    how: str = "inner",
+    small: bool = False,
 ) -> DataFrame:
-    """Left-join ``lookup``, which has a row per key, without sending a whole key to one task.
+    """Join ``lookup`` without sending all ``rows`` of a key to one task. ``how`` may be ``left``.
 
-    The rows of a key are dealt over salts by ``spread_by``. A lookup row is repeated only for the
-    salts that occur, so rare keys cost nothing extra. ``rows`` is read twice.
+    A lookup that the caller has found to be ``small`` is broadcast. Otherwise the rows of a key are
+    dealt over salts by ``spread_by``, which reads them twice. A lookup row is repeated only for the
+    salts that occur, so rare keys cost nothing extra.
     """
+    if small:
+        return rows.join(F.broadcast(lookup), list(keys), how)
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     repeated = salted.select(*keys, "salt").distinct().join(lookup, list(keys))
-    return salted.join(repeated, [*keys, "salt"], "left").drop("salt")
+    return salted.join(repeated, [*keys, "salt"], how).drop("salt")

@@ -3,12 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.llm.decontamination import flag_contamination
+from tillwise.llm.exact_dedup import ExactDedup
+from tillwise.llm.language_id import fit_language_identifier
+from tillwise.llm.mixing import mix_sources
+from tillwise.llm.quality import fit_quality_classifier
 from tillwise.llm.sharding import assign_shards
+from tillwise.llm.simhash_dedup import near_duplicate_groups
 from tillwise.llm.substring_dedup import remove_repeated_windows
 from tillwise.llm.suffix_dedup import remove_earlier_strings
 from tillwise.llm.tables import read_table
+from tillwise.llm.toxicity import fit_toxicity_chain
+from tillwise.sources.tables import table_path
+from tillwise.storage import scratch_path
 
 SHARDS = 24
+SOURCE_WEIGHTS = (1, 2, 3)
 
 # What a stored record takes besides its text.
 RECORD_HEADER_BYTES = 8
@@ -43,6 +53,19 @@ GROUP BY doc_id
 """
 
 
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which one it comes closest to."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    flagged = flag_contamination(docs, benchmark)
+    return flagged.select("doc_id", "contaminated", "item_id", "similarity")
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a scorer that learned from heuristics alone."""
+    docs = read_table(spark, data_dir, "documents")
+    return fit_quality_classifier(docs).score(docs).select("doc_id", "kept", "quality")
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-byte strings that an earlier one holds."""
     kept = remove_earlier_strings(read_table(spark, data_dir, "documents"), min_bytes=50)
@@ -55,6 +78,41 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is rejected as toxic, with its probability for each category."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return scored_for_toxicity(docs, labels).select("doc_id", "rejected", "p_toxic", "p_spam")
+
+
+def scored_for_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Chain the two categories of the standard labels, spam and toxic. Only the second rejects."""
+    categories = labels.withColumn("spam", 1 - F.col("quality"))
+    return fit_toxicity_chain(docs, categories, ["spam", "toxic"]).score(docs, reject=["toxic"])
+
+
+def streaming_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of equal texts, of which the one with the largest id stays."""
+    # A file stream refuses the path of a single file but accepts a pattern that matches it.
+    source = table_path(data_dir, "{documents}")
+    groups = ExactDedup(spark, source, scratch_path(spark, "exact-dedup")).run()
+    return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+EQUAL_TEXTS_SQL = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+    doc_id = max(doc_id) OVER copies AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
+
+
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and the first document that links of 3 bits lead to."""
+    docs = read_table(spark, data_dir, "documents")
+    groups = near_duplicate_groups(docs, shingle_words=3, max_distance=3)
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
 def ring_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """A manifest of 24 shards whose row counts are at most one apart."""
     return assign_shards(read_table(spark, data_dir, "documents"), SHARDS).select(
@@ -68,5 +126,19 @@ def ring_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the third that is held out."""
+    is_held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", is_held_out)
+    identifier = fit_language_identifier(docs.where(~F.col("held_out")))
+    return identifier.predict(docs).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document gives to a mix as large as the corpus, in up to three epochs."""
+    docs = read_table(spark, data_dir, "documents")
+    return mix_sources(docs, SOURCE_WEIGHTS, share=1.0, max_epochs=3).ledger()
+
+
 def _text_bytes() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
