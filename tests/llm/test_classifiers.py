@@ -35,7 +35,7 @@ def abusive(spark):
     rng = random.Random(0)
     marks = [(rng.random() < 0.3, rng.random() < 0.5) for _ in range(600)]
     rows = [
-        (i, f"{prose(i, 40)} {'Grub! ' * insult}{'smash' * rough}", int(insult), int(insult & rough))
+        (i, f"{prose(i, 40)} {'Grub ' * insult}{'smash' * rough}", int(insult), int(insult & rough))
         for i, (insult, rough) in enumerate(marks)
     ]
     return documents(spark, rows, "insult int, threat int")

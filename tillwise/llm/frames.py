@@ -31,6 +31,11 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text"))
 
 
+def one_per(rows: DataFrame, column: str) -> DataFrame:
+    """The least row for each value of ``column``: the same one in every run."""
+    return rows.groupBy(column).agg(F.min(F.struct(*rows.columns)).alias("row")).select("row.*")
+
+
 def materialised(frame: DataFrame, name: str) -> DataFrame:
     """Compute ``frame`` once, into a compressed table in the shared checkpoint folder."""
     return stored(frame, scratch_path(frame.sparkSession, name))

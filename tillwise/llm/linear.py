@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.features import Sparse, in_chunks
+from tillwise.llm.frames import one_per
 from tillwise.llm.texts import owners_of, totals
 
 # Feature numbers up to this are looked up in a table, larger ones by binary search.
@@ -198,8 +199,7 @@ def sampled(docs: DataFrame, candidates: DataFrame, priority: Column, most: int)
     """
     known = candidates.where(F.col("doc_id").isNotNull())
     picked = known.orderBy(priority, *candidates.columns).limit(most)
-    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-    return rows.groupBy("doc_id").agg(F.min(F.struct(*rows.columns)).alias("row")).select("row.*")
+    return one_per(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id"), "doc_id")
 
 
 def as_examples(rows: DataFrame, target: Column, parts: int, seed: int) -> DataFrame:

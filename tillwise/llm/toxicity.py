@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.features import Sparse, in_chunks, readable_text, token_hashes
-from tillwise.llm.frames import materialised, unwrapped, wrapped
+from tillwise.llm.frames import is_small, materialised, one_per, skew_safe_join, unwrapped, wrapped
 from tillwise.llm.linear import Ftrl, LinearModel, as_lists, as_matrix, draw, sampled, softmax
 
 # Wide enough that a harmless word practically never shares a feature with an abusive one.
@@ -23,7 +23,7 @@ FEATURE_BITS = 40
 # The G statistic that chance exceeds once in a thousand.
 MIN_ASSOCIATION = 10.83
 
-LEARNER = Ftrl(rate=1.0, l1=1.0, l2=0.01, epochs=20, min_updates=1_000)
+LEARNER = Ftrl(rate=2.0, l1=2.0, l2=0.01, epochs=20, min_updates=1_000)
 
 
 @dataclass(frozen=True)
@@ -70,19 +70,18 @@ def fit_toxicity_chain(
     categories: Sequence[str],
     *,
     folds: int = 3,
-    max_examples: int = 8_000,
+    max_examples: int = 10_000,
     learner: Ftrl = LEARNER,
     seed: int = 42,
 ) -> ToxicityChain:
     """Learn ``categories``, which are 0/1 columns of ``labels``, in that order.
 
-    At most ``max_examples`` labelled documents are used, each id once. A null label leaves its
-    document out of that link only, and a link without any example says 0.5 for every text.
+    At most ``max_examples`` labelled documents are used. Rare labels are the valuable ones, so each
+    combination of labels has an equal share as far as its documents go, and the probabilities refer
+    to that mix. A null label leaves its document out of that link only, and a link without any
+    example says 0.5 for every text.
     """
-    truths = F.array(*(F.col(name).cast("double") for name in categories)).alias("truths")
-    candidates = labels.select("doc_id", truths).where(F.exists("truths", F.isnotnull))
-    present = candidates.join(docs.select("doc_id"), "doc_id", "semi")
-    sample = sampled(docs, present, draw(seed), max_examples).select(
+    sample = _labelled_sample(docs, labels, categories, max_examples, seed).select(
         F.floor(draw(seed + 1) * folds).cast("int").alias("fold"),
         draw(seed + 2).alias("order"),
         readable_text().alias("text"),
@@ -141,6 +140,19 @@ def telling_words(rows: Sparse, targets: np.ndarray) -> Sparse:
     return rows.where(np.isin(rows.features, telling))
 
 
+def _labelled_sample(
+    docs: DataFrame, labels: DataFrame, categories: Sequence[str], most: int, seed: int
+) -> DataFrame:
+    truths = F.array(*(F.col(name).cast("double") for name in categories)).alias("truths")
+    labelled = labels.select("doc_id", truths).where(F.exists("truths", F.isnotnull))
+    present = materialised(labelled.join(docs.select("doc_id"), "doc_id", "semi"), "labels")
+    peers = present.groupBy("truths").agg(F.count("*").alias("peers"))
+    candidates = skew_safe_join(present, peers, ["truths"], "doc_id", small=is_small(peers))
+    sample = sampled(docs, candidates, draw(seed) * F.col("peers"), most)
+    # Copies of a text would pass for independent evidence, and leak from one fold into another.
+    return one_per(sample, "text")
+
+
 def _fit_link(sample: DataFrame, place: int, folds: int, learner: Ftrl) -> list[LinearModel]:
     """One model without each of ``folds`` folds, and last one on all examples."""
     truth = F.col("truths")[place]
