@@ -46,6 +46,19 @@ def test_a_rolling_checkpoint_removes_only_its_own_older_steps(spark):
     assert not added() and bystander.count() == 3
 
 
+def test_a_scratch_scope_removes_its_own_tables_even_from_threads_that_fail(spark):
+    bystander, made = storage.stored(spark.range(3), storage.scratch_path(spark, "kept")), []
+
+    def write_and_fail(name: str) -> None:
+        made.append(storage.scratch_path(spark, name))
+        storage.stored(spark.range(1), made[0])
+        raise OSError
+
+    with pytest.raises(OSError), storage.scratch_scope(spark):
+        map_concurrently(spark, write_and_fail, ["table"])
+    assert not storage.exists(spark, made[0]) and bystander.count() == 3
+
+
 def test_concurrent_jobs_keep_their_order_and_the_callers_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "me")

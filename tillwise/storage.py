@@ -7,9 +7,18 @@ after a lazy result has been handed to the caller.
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import wraps
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
+# The local property that names the current scratch folder. Threads that submit jobs inherit it.
+_SCOPE = "tillwise.scratch"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
@@ -26,8 +35,54 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unused location in the shared folder."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    """A new, unused location in the shared folder, inside the current ``scratch_scope`` if any."""
+    folder = spark.sparkContext.getLocalProperty(_SCOPE) or shared_folder(spark)
+    return f"{folder}/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch tables of a block into a new folder, and remove that folder afterwards."""
+    context = spark.sparkContext
+    outer, folder = context.getLocalProperty(_SCOPE), scratch_path(spark, "scope")
+    context.setLocalProperty(_SCOPE, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        _remove(spark, folder)
+
+
+def removes_its_scratch(job: Callable[..., Result]) -> Callable[..., Result]:
+    """Run ``job`` in a ``scratch_scope``. Its result must come from its outputs alone."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *arguments, **options) -> Result:
+        with scratch_scope(spark):
+            return job(spark, *arguments, **options)
+
+    return scoped
+
+
+class OwnFolders:
+    """The folders that one writer has created in this run: the only ones that it may remove."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._created: set[str] = set()
+
+    def claim(self, folder: str) -> str:
+        """Note that ``folder`` is about to be created. One that exists already is not claimed."""
+        if not exists(self._spark, folder):
+            self._created.add(folder)
+        return folder
+
+    def release(self, folder: str, child: str | None = None) -> None:
+        """Remove ``folder``, or only its ``child``, if it was claimed."""
+        if folder in self._created:
+            _remove(self._spark, f"{folder}/{child}" if child else folder)
+            if not child:
+                self._created.remove(folder)
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
@@ -83,17 +138,26 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    system, path = _resolve(spark, location)
+    return system.exists(path)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` ran to its end."""
-    system, marker = _resolve(spark, f"{folder}/_SUCCESS")
-    return system.exists(marker)
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The one full spelling of ``location``."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
 
 
 def is_within(spark: SparkSession, location: str, folder: str) -> bool:
     """Whether ``location`` is ``folder`` or lies below it, however the two are spelled."""
-    resolved = (_resolve(spark, name) for name in (location, folder))
-    inner, outer = (f"{system.makeQualified(path).toString()}/" for system, path in resolved)
-    return inner.startswith(outer)
+    return f"{qualified(spark, location)}/".startswith(f"{qualified(spark, folder)}/")
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
@@ -106,6 +170,21 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    """Read one small file, such as a manifest, from any Hadoop file system."""
+    system, path = _resolve(spark, location)
+    stream = system.open(path)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def _remove(spark: SparkSession, location: str) -> None:
+    system, path = _resolve(spark, location)
+    system.delete(path, True)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
