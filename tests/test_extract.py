@@ -1,11 +1,14 @@
 from datetime import datetime
 from decimal import Decimal
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.comparison import assert_rows
 from tests.samples import HEADER, WORKED_LINES, awkward_tables, csv_line
+from tillwise import storage
+from tillwise.plans import ingestion
 from tillwise.sources import extract
 from tillwise.sources.parts import read_parts
 from tillwise.sources.tables import LINE_TYPES, SCHEMAS, small_table
@@ -102,3 +105,60 @@ def test_parquet_parts_with_spreadsheet_headers_are_appended(spark, tmp_path, wo
     first = ("1001", None, None, 3, moment, Decimal("1.1"), 12345, None)
     second = ("1002", None, None, None, moment, Decimal("2.55"), None, None)
     assert_rows(lines, [first, second, *WORKED_LINES])
+
+
+def test_cells_keep_their_line_breaks_across_splits(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "500")
+    cells = ["plain", "two\nlines", '\n\n"7"\n', "back\\", "1,looks,like\n2,a,record", "long\n" * 400]
+    rows = [(number, cells[number % 6], cells[number // 6 % 5]) for number in range(30)]
+    header = ["Quantity", "Description", "Country"]
+    text = "\r\n\r\n".join(csv_line(row, quote_all=True) for row in [header, *rows])
+    (tmp_path / "whole.csv").write_bytes(text.encode("utf-8-sig"))
+    (tmp_path / "empty.csv").touch()
+    # This file is corrupted on purpose: its quote is never closed.
+    (tmp_path / "open.csv").write_text('Quantity,Description\n1,2,"x\n99,fine\n')
+
+    loaded = extract.accepted_lines(extract.read_extract(spark, str(tmp_path)))
+
+    assert_rows(loaded.select("quantity", "description", "country"), [*rows, (99, "fine", None)])
+
+
+def test_the_load_job_parses_once_and_leaves_no_scratch_table(spark, tmp_path, monkeypatch):
+    (tmp_path / "in.csv").write_text("\n".join([HEADER, *map(csv_line, WORKED_LINES), "cut,short"]))
+    parses = []
+    monkeypatch.setattr(
+        ingestion, "parse_records", lambda rows: parses.append(rows) or extract.parse_records(rows)
+    )
+
+    def scratch_tables() -> list[str]:
+        names = storage.child_names(spark, storage.shared_folder(spark))
+        return [name for name in names if not name.startswith("rdd-")]
+
+    before = scratch_tables()
+    assert_rows(ingestion.run_ingestion(spark, str(tmp_path / "in.csv"), str(tmp_path)), WORKED_LINES)
+    assert pd.read_parquet(tmp_path / "rejects")["csv_line"].tolist() == ["cut,short"]
+    assert len(parses) == 1 and scratch_tables() == before
+
+
+def test_a_folder_of_unlike_parts_loads_or_quarantines_every_record(spark, tmp_path):
+    # The last values of most parts are corrupted on purpose.
+    parts = {
+        "a": {"Customer ID": [1.0, float("nan"), 12345.5, float("inf"), 2.0**63]},
+        "b [1] 100%": {"CustomerID": ["2.0", "", "two"], "Invoice": [7, 8, 9]},
+        "c": {" Customer ID ": [3, 4, 5], "Price": [0.1 + 0.2, None, 1e9]},
+        "d": {"Customer ID": [6, 7], "InvoiceDate": ["NaN", "2011-02-30 00:00:00"]},
+        "e": {"Customer ID": [8.0], "country": ["not a header"]},
+        "f": {"Customer ID": [1.0]},
+    }
+    (tmp_path / "in").mkdir()
+    for name, columns in parts.items():
+        pq.write_table(pa.table(columns), tmp_path / "in" / f"{name}.parquet")
+
+    lines = ingestion.current_lines(spark, str(tmp_path / "in"), str(tmp_path))
+
+    bare = [(customer, None, None, None) for customer in (1, None, 4, 6, 8, 1)]
+    filled = [(2, "7", None, None), (None, "8", None, None), (3, None, Decimal("0.3"), None)]
+    assert_rows(lines.select("customer_id", "invoice", "price", "country"), bare + filled)
+    rejects = pd.read_parquet(tmp_path / "rejects").sort_values(["file", "row_no"])
+    assert rejects["reason"].tolist() == [*["bad_customer"] * 4, "bad_price", "bad_timestamp"]
+    assert rejects["file"].iloc[0].endswith("a.parquet") and "12345.5" in rejects["record"].iloc[0]

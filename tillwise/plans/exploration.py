@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.operators import profiling
 from tillwise.operators.cleaning import clean_lines
 from tillwise.operators.summaries import customer_year_summary
-from tillwise.plans.preparation import snapshot_lines, write_tables
+from tillwise.plans.ingestion import snapshot_lines
+from tillwise.plans.preparation import write_tables
 
 
 def run_exploration(spark: SparkSession, lines_path: str, output: str) -> DataFrame:

@@ -1,18 +1,19 @@
-"""The load job: from a text extract to a typed snapshot and a quarantine."""
+"""The load jobs: from a text extract or Parquet parts to a typed snapshot and a quarantine."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.sources.extract import accepted_lines, read_extract, rejected_records
-from tillwise.sources.snapshot import Loaded, Snapshot
-from tillwise.storage import is_complete, stored
+from tillwise.sources.csv_files import read_csv_records
+from tillwise.sources.extract import parse_records, read_extract, rejected_records
+from tillwise.sources.parts import Parts
+from tillwise.sources.snapshot import Loaded, Reader, Snapshot, part_records
+from tillwise.sources.tables import read_lines
+from tillwise.storage import is_complete, removes_its_scratch, stored
 
 
+@removes_its_scratch
 def load_extract(spark: SparkSession, source: str, location: str, refresh: bool = False) -> Loaded:
-    """The lines of the snapshot at ``location``.
-
-    The extract at ``source`` is read only if the snapshot is missing, damaged or to be refreshed.
-    """
-    return Snapshot(spark, location).load_or_rebuild(source, _loadable_lines, refresh)
+    """The lines of the snapshot at ``location``, which is rebuilt from ``source`` if need be."""
+    return Snapshot(spark, location).load_or_rebuild(source, _extract_records, refresh)
 
 
 def rebuild_snapshot(spark: SparkSession, source: str, location: str) -> DataFrame:
@@ -20,6 +21,7 @@ def rebuild_snapshot(spark: SparkSession, source: str, location: str) -> DataFra
     return load_extract(spark, source, location, refresh=True).lines
 
 
+@removes_its_scratch
 def quarantine_rejects(spark: SparkSession, source: str, location: str) -> DataFrame:
     """Replace the table ``location/rejects`` with the records that cannot be loaded."""
     return stored(rejected_records(read_extract(spark, source)), f"{location}/rejects")
@@ -28,12 +30,43 @@ def quarantine_rejects(spark: SparkSession, source: str, location: str) -> DataF
 def run_ingestion(
     spark: SparkSession, source: str, output: str, *, refresh: bool = False
 ) -> DataFrame:
-    """Load a text extract into the snapshot that later jobs use, and quarantine its rejects."""
-    loaded = load_extract(spark, source, f"{output}/snapshot", refresh)
-    if loaded.rebuilt or not is_complete(spark, f"{output}/rejects"):
-        quarantine_rejects(spark, source, output)
-    return loaded.lines
+    """Load a text extract into ``output/snapshot``, which later jobs take as their input."""
+    return snapshot_lines(spark, source, output, refresh, _extract_records)
+
+
+def load_csv_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Load CSV files anew, taking the first record of each for its header whatever it says."""
+    return snapshot_lines(spark, folder, output, refresh=True, read=_csv_records)
+
+
+@removes_its_scratch
+def snapshot_lines(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    refresh: bool = False,
+    read: Reader = part_records,
+) -> DataFrame:
+    """The lines of ``output/snapshot``, built if need be. Its rejects go to ``output/rejects``."""
+    snapshot = Snapshot(spark, f"{output}/snapshot")
+    lines, rebuilt = snapshot.load_or_rebuild(source, read, refresh)
+    if rebuilt or not is_complete(spark, f"{output}/rejects"):
+        stored(snapshot.rejects(), f"{output}/rejects")
+    return lines
+
+
+def current_lines(spark: SparkSession, lines_path: str, output: str) -> DataFrame:
+    """The lines at ``lines_path`` as they are now. Only parts that need converting are copied."""
+    path = Snapshot(spark, lines_path).lines_path or lines_path
+    parts = Parts.at(spark, path)
+    if parts.are_standard:
+        return read_lines(spark, path)
+    return snapshot_lines(spark, path, output, refresh=True, read=lambda *_: parts.records())
+
+
+def _extract_records(spark: SparkSession, source: str) -> DataFrame:
+    return parse_records(read_extract(spark, source))
 
 
-def _loadable_lines(spark: SparkSession, source: str) -> DataFrame:
-    return accepted_lines(read_extract(spark, source))
+def _csv_records(spark: SparkSession, folder: str) -> DataFrame:
+    return parse_records(read_csv_records(spark, folder))

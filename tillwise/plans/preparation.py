@@ -13,7 +13,6 @@ from tillwise.operators import cleaning
 from tillwise.operators.features import feature_table
 from tillwise.operators.labels import DEFAULT_WINDOW, LabelWindow
 from tillwise.operators.sampling import stratified_split
-from tillwise.sources.snapshot import Snapshot
 from tillwise.storage import stored
 
 
@@ -34,13 +33,6 @@ class Prepared:
         return self.split.where("is_test")
 
 
-def snapshot_lines(
-    spark: SparkSession, lines_path: str, output: str, refresh: bool = False
-) -> DataFrame:
-    """The raw lines from the snapshot in ``output``, built from ``lines_path`` if need be."""
-    return Snapshot(spark, f"{output}/snapshot").load_or_rebuild(lines_path, refresh=refresh).lines
-
-
 def prepare(raw: DataFrame, enriched: bool, window: LabelWindow = DEFAULT_WINDOW) -> Prepared:
     """Clean ``raw``, build the 30 enriched or the 12 base features, and hold out a quarter."""
     cap = cleaning.revenue_cap(cleaning.valid_lines(raw))

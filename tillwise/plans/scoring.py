@@ -11,15 +11,16 @@ from tillwise.models.training import TrainingSet
 from tillwise.operators.cleaning import clean_lines
 from tillwise.operators.features import BASE_FEATURES, base_features
 from tillwise.operators.labels import DEFAULT_WINDOW, LabelWindow, RollingWindows
-from tillwise.sources.parts import read_parts
+from tillwise.plans.ingestion import current_lines
 from tillwise.sources.tables import small_table
-from tillwise.storage import checkpointed, stored
+from tillwise.storage import checkpointed, removes_its_scratch, stored
 
 MODEL_FILE = "model.json"
 
 _SCORES = "customer_id bigint, as_of date, recency bigint, p double"
 
 
+@removes_its_scratch
 def run_scoring(
     spark: SparkSession, lines_path: str, output: str, *, window: LabelWindow = DEFAULT_WINDOW
 ) -> DataFrame:
@@ -28,7 +29,7 @@ def run_scoring(
     "Today" is the day after the latest clean line, and customers who are new since the cutoff are
     scored too. Unless both labels occur in training, no model is saved and nobody is scored.
     """
-    lines = clean_lines(read_parts(spark, lines_path))
+    lines = clean_lines(current_lines(spark, lines_path, output))
     latest = lines.agg(F.max("invoice_ts")).first()[0] or window.cutoff
     as_of = datetime.combine(latest.date() + timedelta(days=1), time.min)
     both = RollingWindows((window.cutoff, as_of), window.horizon_days)

@@ -9,13 +9,14 @@ from tillwise.models.learners import fit, saved_winner
 from tillwise.operators.campaigns import BANDS, Band, with_segment
 from tillwise.operators.deciles import decile_edges, decile_rates, with_decile
 from tillwise.operators.labels import DEFAULT_WINDOW, LABEL, LabelWindow
+from tillwise.plans.ingestion import current_lines
 from tillwise.plans.preparation import prepare, write_tables
 from tillwise.plans.tuning import tuned_name
-from tillwise.sources.parts import read_parts
 from tillwise.sources.reports import read_saved_reports
-from tillwise.storage import checkpointed
+from tillwise.storage import checkpointed, removes_its_scratch
 
 
+@removes_its_scratch
 def run_segmentation(
     spark: SparkSession,
     lines_path: str,
@@ -30,7 +31,7 @@ def run_segmentation(
     Edges and rates come from the hold-out alone, because training scores flatter the model.
     """
     setting = saved_winner(read_saved_reports(spark, reports_path)).setting
-    data = prepare(read_parts(spark, lines_path), enriched=True, window=window)
+    data = prepare(current_lines(spark, lines_path, output), enriched=True, window=window)
     scored = fit(data.training, setting).score(data.split)
     model = F.lit(tuned_name(setting)).alias("model")
     scores = checkpointed(scored.select(model, "customer_id", LABEL, "is_test", "p"))

@@ -5,13 +5,13 @@ its header. Headers become a narrow table of column positions that is joined to
 number of sheets, of any length, load in one job.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions import csv_text
 from tillwise.operators.lookup import join_lookup
+from tillwise.sources.csv_files import read_csv_records
 from tillwise.sources.tables import LINE_COLUMNS, SCHEMAS
-from tillwise.storage import scratch_path, stored
 
 # The header names that an extract uses, and the columns that they fill.
 HEADERS = {
@@ -34,43 +34,17 @@ TYPED_COLUMNS = {
     "customer_id": (csv_text.parse_whole_number, "bad_customer"),
 }
 
+_NAMES_A_COLUMN = f'(^|,)[ "]*({"|".join(HEADERS)})[ "]*(,|$)'
 
-def read_extract(spark: SparkSession, path: str) -> DataFrame:
-    """Read an extract from a ``.parquet`` table of its rows, or else from CSV files."""
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(SCHEMAS["extract_rows"]).parquet(path)
-    return read_csv_sheets(spark, path)
 
+def read_extract(spark: SparkSession, path: str) -> DataFrame:
+    """Read an extract from a ``.parquet`` table of its rows, or else from CSV files.
 
-def read_csv_sheets(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files as an extract whose ``sheet_id`` is the file's path.
-
-    Large files are read in parallel splits. A line's number is its place in its split plus the
-    lengths of the splits before it. A file whose first line names no known column has lost its
-    header, and is numbered from 1. No record may span lines.
+    A file whose first line names no known column has lost its header.
     """
-    numbered = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("sheet_id"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("csv_line"),
-    )
-    # Serial numbers depend on how splits are packed into tasks, so they are fixed by storing them.
-    numbered = stored(numbered, scratch_path(spark, "sheets"))
-    names_a_column = F.col("csv_line").rlike(f'(^|,)[ "]*({"|".join(HEADERS)})[ "]*(,|$)')
-    header_serial = F.min(F.when((F.col("split") == 0) & names_a_column, F.col("serial")))
-    splits = numbered.groupBy("sheet_id", "split").agg(
-        F.min("serial").alias("first_serial"),
-        F.count("*").alias("n"),
-        header_serial.eqNullSafe(F.min("serial")).alias("has_header"),
-    )
-    so_far = Window.partitionBy("sheet_id").orderBy("split")
-    first_row_no = F.when(F.bool_or("has_header").over(so_far), 0).otherwise(1)
-    shift = first_row_no + F.sum("n").over(so_far) - F.col("n") - F.col("first_serial")
-    shifts = splits.select("sheet_id", "split", shift.alias("shift"))
-    return join_lookup(numbered, shifts, ["sheet_id", "split"], spread_by="serial").select(
-        "sheet_id", (F.col("serial") + F.col("shift")).alias("row_no"), "csv_line"
-    )
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.schema(SCHEMAS["extract_rows"]).parquet(path)
+    return read_csv_records(spark, path, header_pattern=_NAMES_A_COLUMN)
 
 
 def parse_records(extract: DataFrame) -> DataFrame:

@@ -25,6 +25,8 @@ REPORT_SCHEMA = "report_id bigint, saved_at timestamp_ntz, body string"
 SCHEMAS = {
     "invoice_lines": LINE_SCHEMA,
     "extract_rows": "sheet_id bigint, row_no bigint, csv_line string",
+    "csv_files": "file_id bigint, body string",
+    "parquet_parts": "part_id bigint, body binary",
     "holdout_scores": "model string, customer_id bigint, p double, y int",
     "fold_scores": (
         "customer_id bigint, fold int, "
@@ -55,14 +57,18 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    table: str,
+    files_per_batch: int | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """Follow the Parquet files that arrive at ``path``, with the schema of a standard table."""
+    """Follow the files that arrive at ``path``, with the schema of a standard table."""
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default Spark skips a file that is dated a week before the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    return reader.option("maxFileAge", "36500d").load(path, file_format)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
