@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.lines import MONEY
 from tillwise.operators.cleaning import valid_lines
+from tillwise.plans.ingestion import current_lines
 from tillwise.sources.keyed_table import KeyedTable
-from tillwise.sources.parts import read_parts
 from tillwise.sources.tables import small_table
 from tillwise.storage import checkpointed
 
@@ -32,7 +32,7 @@ class CustomerTotals:
             ["customer_id", "invoice"],
             "customer_id bigint, invoice string",
         )
-        self._loads = KeyedTable(spark, f"{location}/loads", ["load_id"], "load_id string")
+        self._loads = KeyedTable(spark, f"{location}/loads", ["load_id"], "load_id string", 1)
 
     def read(self) -> DataFrame:
         """Every customer's totals, with a ``status`` that says what the last load did to them."""
@@ -51,7 +51,9 @@ class CustomerTotals:
             return False
         latest = self._loads.latest_version()
         version = latest + 1
-        invoices = self._invoices_of(raw, known=self._invoices.read(latest))
+        delivered = self._invoices_of(raw)
+        buckets = self._totals.buckets_of(delivered)
+        invoices = self._marked_if_new(delivered, known=self._invoices.read(latest, buckets))
         added = invoices.withColumns(
             {
                 "frequency": F.col("is_new").cast("long"),
@@ -60,7 +62,7 @@ class CustomerTotals:
             }
         ).drop("invoice", "is_new")
         touched = invoices.select("customer_id").distinct()
-        earlier = self._totals.read(latest).join(touched, "customer_id", "left_semi")
+        earlier = self._totals.read(latest, buckets).join(touched, "customer_id", "left_semi")
         merged = added.unionByName(earlier).groupBy("customer_id").agg(*_combined())
 
         self._totals.upsert(merged, version)
@@ -69,8 +71,8 @@ class CustomerTotals:
         return True
 
     @staticmethod
-    def _invoices_of(raw: DataFrame, known: DataFrame) -> DataFrame:
-        invoices = (
+    def _invoices_of(raw: DataFrame) -> DataFrame:
+        return checkpointed(
             valid_lines(raw)
             .groupBy("customer_id", "invoice")
             .agg(
@@ -80,6 +82,9 @@ class CustomerTotals:
                 F.sum("revenue").alias("monetary"),
             )
         )
+
+    @staticmethod
+    def _marked_if_new(invoices: DataFrame, known: DataFrame) -> DataFrame:
         marked = invoices.join(known.withColumn("is_new", F.lit(False)), known.columns, "left")
         is_new = F.coalesce("is_new", F.col("invoice").isNotNull())
         return checkpointed(marked.withColumn("is_new", is_new))
@@ -88,7 +93,7 @@ class CustomerTotals:
 def run_merge(spark: SparkSession, lines_path: str, load_id: str, output: str) -> DataFrame:
     """Merge a load of lines into the stored customer totals, once, and return the totals."""
     totals = CustomerTotals(spark, f"{output}/customer_totals")
-    totals.merge(read_parts(spark, lines_path), load_id)
+    totals.merge(current_lines(spark, lines_path, output), load_id)
     return totals.read()
 
 

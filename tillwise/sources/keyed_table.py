@@ -1,67 +1,128 @@
 """Upserts on plain Parquet, for deployments without a transactional table format."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Collection, Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.sources.tables import small_table
-from tillwise.storage import child_names, is_complete
+from tillwise.storage import OwnFolders, child_names, is_complete
 
+BUCKETS = 16
+
+# A bucket is rewritten as one copy once it is spread over this many versions.
 COMPACT_EVERY = 16
 
+# How far back ``read`` can go. A replay needs only the version before its own.
+KEPT_VERSIONS = 8
+
+
+class _Layer(NamedTuple):
+    """A finished folder, with a version's changes to ``buckets`` or with full copies of them."""
+
+    folder: str
+    version: int
+    is_full: bool
+    buckets: frozenset[int]
+
 
-@dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one current row per non-null key.
 
-    Each upsert writes only its changed rows, into a folder named after its version. Readers ignore
-    folders whose write has not finished, and repeating a version replaces it, so a job can stop
-    anywhere and start again. Every few versions a full copy is added to keep reads short. Nothing
-    is deleted; folders older than the newest full copy are no longer read.
+    Rows are dealt into ``buckets`` by a hash of the first key column, and sorted by key. Each upsert
+    writes only its changed rows, into a folder named after its version. Readers ignore folders whose
+    write has not finished, and repeating the newest version replaces it, so a job can stop anywhere
+    and start again. Only buckets that change are compacted. What that supersedes is removed if this
+    object wrote it; ``superseded`` lists what earlier runs left behind.
     """
 
-    spark: SparkSession
-    path: str
-    key: Sequence[str]
-    schema: str
-
-    def upsert(self, changes: DataFrame, version: int) -> DataFrame:
-        """Store ``changes``, at most one row per key, as ``version``, and read them back."""
-        columns = StructType.fromDDL(self.schema).names
-        changes.select(*columns).write.mode("overwrite").parquet(self._folder(version, "changes"))
-        written = self._read(version, "changes")
-        if version % COMPACT_EVERY == COMPACT_EVERY - 1:
-            full = self._overlay(self.read(as_of=version - 1), [written])
-            full.write.mode("overwrite").parquet(self._folder(version, "full"))
-        return written
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The current rows, or those after version ``as_of``. A new table is empty."""
-        layers = [self._read(version, kind) for version, kind in self._layers(as_of)]
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], schema: str, buckets: int = BUCKETS
+    ) -> None:
+        self.spark = spark
+        self.path = path
+        self.key = key
+        self.schema = schema
+        self.buckets = buckets
+        self._partition = f"bucket_of_{buckets}"
+        self._own = OwnFolders(spark)
+
+    def upsert(self, changes: DataFrame, version: int) -> None:
+        """Store ``changes``, at most one row per key, as ``version``."""
+        self._write(changes, version, "changes")
+        layers = self._layers()
+        depths = Counter(bucket for own in _needed(layers, version - 1) for bucket in own.buckets)
+        if deep := [bucket for bucket, depth in depths.items() if depth >= COMPACT_EVERY]:
+            # The version before is final, whereas this one may still be repeated with other rows.
+            self._write(self.read(version - 1, deep), version - 1, "full")
+        for folder, child in self._superseded(layers):
+            self._own.release(folder, child)
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that hold the keys of ``rows``."""
+        return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
+
+    def read(self, as_of: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or those after version ``as_of``, of all or of some ``buckets``."""
+        layers = [self._read(layer) for layer in _needed(self._layers(), as_of, buckets)]
         if not layers:
             return small_table(self.spark, [], self.schema)
         return self._overlay(layers[0], layers[1:])
 
     def latest_version(self) -> int:
         """The number of the newest finished upsert, or -1 if there is none."""
-        return max((version for version, _ in self._layers(None)), default=-1)
+        return max((layer.version for layer in self._layers()), default=-1)
 
-    def _layers(self, as_of: int | None) -> list[tuple[int, str]]:
-        """The newest finished full copy and the finished changes after it, oldest first."""
+    def superseded(self) -> list[str]:
+        """The folders that none of the last ``KEPT_VERSIONS`` versions reads any more."""
+        return ["/".join(filter(None, parts)) for parts in self._superseded(self._layers())]
+
+    def _superseded(self, layers: Sequence[_Layer]) -> list[tuple[str, str | None]]:
+        oldest = max((layer.version for layer in layers), default=0) - KEPT_VERSIONS
+        in_use = {layer.folder: layer.buckets for layer in _needed(layers, oldest)}
+        found = []
+        for layer in (layer for layer in layers if layer.version <= oldest):
+            if layer.folder in in_use:
+                unused = layer.buckets - in_use[layer.folder]
+                found += [(layer.folder, f"{self._partition}={bucket}") for bucket in unused]
+            else:
+                found.append((layer.folder, None))
+        return found
+
+    def _layers(self) -> list[_Layer]:
+        """All finished folders, oldest first."""
         layers = []
-        for name in reversed(child_names(self.spark, self.path)):
-            number, _, kind = name.partition("-")
-            if not number.isdigit() or (as_of is not None and int(number) > as_of):
-                continue
-            if is_complete(self.spark, f"{self.path}/{name}"):
-                layers.append((int(number), kind))
-                if kind == "full":
-                    break
-        return layers[::-1]
+        for name in child_names(self.spark, self.path):
+            folder, (number, _, kind) = f"{self.path}/{name}", name.partition("-")
+            if number.isdigit() and is_complete(self.spark, folder):
+                layers.append(_Layer(folder, int(number), kind == "full", self._buckets_in(folder)))
+        return layers
+
+    def _buckets_in(self, folder: str) -> frozenset[int]:
+        names = [name for name in child_names(self.spark, folder) if name[0] not in "._"]
+        if not all(name.startswith(f"{self._partition}=") for name in names):
+            raise ValueError(f"The table at {self.path} does not have {self.buckets} buckets.")
+        return frozenset(int(name.partition("=")[2]) for name in names)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key[0]), F.lit(self.buckets)).alias(self._partition)
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        dealt = rows.select(*StructType.fromDDL(self.schema).names, self._bucket())
+        ordered = dealt.hint("rebalance", self._partition).sortWithinPartitions(
+            self._partition, *self.key
+        )
+        writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        folder = self._own.claim(f"{self.path}/{version:010d}-{kind}")
+        writer.partitionBy(self._partition).parquet(folder)
+
+    def _read(self, layer: _Layer) -> DataFrame:
+        folders = (f"{layer.folder}/{self._partition}={bucket}" for bucket in sorted(layer.buckets))
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _overlay(self, base: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
         if not changes:
@@ -75,8 +136,17 @@ class KeyedTable:
         )
         return base.join(newest, list(self.key), "left_anti").select(*base.columns).union(newest)
 
-    def _read(self, version: int, kind: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._folder(version, kind))
 
-    def _folder(self, version: int, kind: str) -> str:
-        return f"{self.path}/{version:010d}-{kind}"
+def _needed(
+    layers: Sequence[_Layer], as_of: int | None, buckets: Collection[int] | None = None
+) -> list[_Layer]:
+    """Of each bucket, the newest full copy up to ``as_of`` and the changes after it."""
+    needed, settled = [], set()
+    for layer in reversed(layers):
+        if as_of is None or layer.version <= as_of:
+            wanted = layer.buckets if buckets is None else layer.buckets.intersection(buckets)
+            if wanted - settled:
+                needed.append(layer._replace(buckets=wanted - settled))
+            if layer.is_full:
+                settled |= layer.buckets
+    return needed[::-1]

@@ -69,13 +69,14 @@ class CustomerProfiles(LiveTable):
         )
         self._days.upsert(news.where(F.col("day").isNotNull()), version)
         gains = news.where(F.col("day").isNull()).select("customer_id", *_DISTINCT)
-        earlier = self.table.read(as_of=version - 1).join(gains, "customer_id", "left_semi")
+        buckets = self.table.buckets_of(gains)
+        earlier = self.table.read(version - 1, buckets).join(gains, "customer_id", "left_semi")
         counts = (
             gains.union(earlier.select(*gains.columns))
             .groupBy("customer_id")
             .agg(*(F.sum(name).alias(name) for name in _DISTINCT))
         )
-        days = self._days.read(as_of=version).join(gains, "customer_id", "left_semi")
+        days = self._days.read(version, buckets).join(gains, "customer_id", "left_semi")
         totals = (
             with_opening_gap(days, self.key)
             .groupBy("customer_id")
@@ -130,4 +131,5 @@ class RepurchaseLabels(LiveTable):
     def changed_rows(self, updates: DataFrame, version: int) -> DataFrame:
         # State is only saved if the batch is read, which a join to an empty table would skip.
         buyers = checkpointed(updates)
-        return buyers.join(self.table.read(as_of=version - 1), "customer_id", "left_semi")
+        known = self.table.read(version - 1, self.table.buckets_of(buyers))
+        return buyers.join(known, "customer_id", "left_semi")
