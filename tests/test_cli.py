@@ -5,6 +5,9 @@ import pytest
 
 from tests.samples import HEADER, WORKED_LINES, csv_line
 from tillwise.cli import build_parser, main
+from tillwise.models.settings import Setting
+from tillwise.models.trials import Trial, TrialLog
+from tillwise.sources.snapshot import Snapshot
 from tillwise.sources.tables import table_path
 
 
@@ -16,6 +19,8 @@ from tillwise.sources.tables import table_path
         "baseline in out --trials 3",
         "tune in out --trials 5 --folds 3 --base-only",
         "compare in reports out",
+        "retrain in out --trials 5 --folds 3",
+        "net-sales in out",
         "segment in reports out --cutoff 2011-01-01",
         "score in out --horizon-days 90",
         "merge in monday out",
@@ -34,12 +39,19 @@ def test_csv_files_can_be_loaded_and_then_explored(spark, tmp_path, capsys):
     source.write_text("\n".join([HEADER, *map(csv_line, WORKED_LINES), "cut,short"]))
 
     main(["load", str(source), str(output)], spark)
-    main(["explore", str(output / "snapshot" / "lines"), str(output)], spark)
+    main(["explore", str(output / "snapshot"), str(output)], spark)
 
     assert "null_pct" in capsys.readouterr().out
     assert pd.read_parquet(output / "rejects")["reason"].tolist() == ["field_count"]
     assert pd.read_parquet(output / "table_profile")["n_rows"].tolist() == [len(WORKED_LINES)]
-    assert len(pd.read_parquet(output / "snapshot" / "lines")) == len(WORKED_LINES)
+    assert Snapshot(spark, str(output / "snapshot")).lines().count() == len(WORKED_LINES)
+
+
+def test_the_progress_stream_follows_the_log_of_a_search(spark, tmp_path, capsys):
+    log, trial = TrialLog(spark, str(tmp_path), 7), Trial(0, Setting("forest", {"trees": 5}), 0.8125, 1)
+    log.record(trial, [trial])
+    main(["stream", "progress", f"{log.folder}/trials", str(tmp_path), "--format", "json"], spark)
+    assert "0.8125" in capsys.readouterr().out
 
 
 def test_a_missing_search_report_ends_the_job_with_advice(spark, empty_dir, tmp_path):

@@ -7,18 +7,22 @@ import pytest
 
 from tests import brute_force, quick_settings
 from tests.comparison import assert_rows
+from tests.samples import line
 from tillwise.models.learners import NoUsableReport, saved_winner
 from tillwise.operators import saved_reports
 from tillwise.operators.features import BASE_FEATURES, ENRICHED_FEATURES, base_features
 from tillwise.operators.labels import LabelWindow
 from tillwise.plans.baseline import run_baseline
 from tillwise.plans.comparison import run_comparison
+from tillwise.plans.netting import run_netting
+from tillwise.plans.reporting import report_stored_scores
+from tillwise.plans.retraining import run_retraining
 from tillwise.plans.scoring import run_scoring
 from tillwise.plans.segmentation import run_segmentation
 from tillwise.plans.tuning import run_tuning
 from tillwise.queries import inputs, models
 from tillwise.sources.reports import read_saved_reports
-from tillwise.sources.tables import REPORT_SCHEMA, small_table, table_path
+from tillwise.sources.tables import LINE_SCHEMA, REPORT_SCHEMA, SCHEMAS, small_table, table_path
 
 QUICK_BASELINE = {"baselines": quick_settings.BASELINES, "grid": quick_settings.GRID, "trials": 2}
 QUICK_TUNING = {
@@ -78,6 +82,37 @@ def test_the_comparison_job_refits_what_the_tuning_job_saved(spark, small_dir, t
     assert pd.read_parquet(tmp_path / "feature_importance")["in_top"].sum() == 15
 
 
+def test_retraining_rebuilds_the_winner_from_its_own_report(spark, small_dir, tmp_path):
+    options = {"baselines": quick_settings.BASELINES, **QUICK_TUNING}
+    result = run_retraining(spark, lines_of(small_dir), str(tmp_path), **options)
+    (tuned,) = result.where("n_trials = 3").collect()
+    assert (tuned.model, tuned.n_features, tuned.auc) == ("tuned", 30, tuned.tuned_auc)
+    assert result.where("n_features = 12 AND best_family IS NULL AND auc > 0.5").count() == 4
+
+
+def test_a_model_named_like_a_member_keeps_its_measures(spark, worked_lines, tmp_path):
+    rows = [(name, y, 0.25 + y / 2, y) for name in ("quality", "models", "forest") for y in (0, 1)]
+    scores = small_table(spark, rows, SCHEMAS["holdout_scores"])
+    report_stored_scores(worked_lines, scores, str(tmp_path))
+    report = json.loads((tmp_path / "metrics.json").read_text())
+    assert report["models"] == dict.fromkeys(("forest", "models", "quality"), report["forest"])
+    assert report["quality"]["rows_raw"] == worked_lines.count()
+
+
+def test_cancellations_go_to_the_latest_sale_or_are_set_aside(spark, tmp_path):
+    moves = [("C0", -1, 1), ("1", 5, 2), ("3", 2, 3), ("2", 4, 3), ("C4", -1, 3), ("C5", -3, 9)]
+    rows = [line(invoice, "1", units, f"2011-01-0{day}", 2, 7) for invoice, units, day in moves]
+    rows.append(line("C6", "1", -8, "2011-01-09", 2, None))
+    small_table(spark, rows, LINE_SCHEMA).write.parquet(str(tmp_path / "in"))
+
+    sales = run_netting(spark, str(tmp_path / "in"), str(tmp_path))
+
+    kept = [("1", 0, 5, 10), ("2", 0, 4, 8), ("3", 4, 0, 0)]
+    assert_rows(sales.select("invoice", "cancelled", "net_quantity", "net_revenue"), kept)
+    unmatched = spark.read.parquet(str(tmp_path / "unmatched_cancellations"))
+    assert_rows(unmatched.select("invoice", "cancelled"), [("C0", 1), ("C6", 8)])
+
+
 def test_jobs_on_an_empty_table_report_nothing_measured(spark, empty_dir, tmp_path):
     baseline = run_baseline(spark, lines_of(empty_dir), str(tmp_path), **QUICK_BASELINE)
     assert baseline.where("auc IS NULL AND n_customers = 0").count() == 5

@@ -19,6 +19,8 @@ from tillwise.plans.customer_totals import run_merge
 from tillwise.plans.exploration import run_exploration
 from tillwise.plans.ingestion import run_ingestion
 from tillwise.plans.live import STREAMS, run_stream
+from tillwise.plans.netting import run_netting
+from tillwise.plans.retraining import run_retraining
 from tillwise.plans.scoring import run_scoring
 from tillwise.plans.segmentation import run_segmentation
 from tillwise.plans.tuning import run_tuning
@@ -30,8 +32,10 @@ SUMMARIES = {
     "baseline": "fit and compare the baseline models on the 12 base features",
     "tune": "search for the best model, try a stack, and save the winner",
     "compare": "set the saved winner against the baselines",
+    "retrain": "tune, then compare the winner in the report just written",
     "segment": "put every labelled customer in a campaign segment",
     "score": "score all customers as of the latest line",
+    "net-sales": "take each cancellation off the sale that it reverses",
     "merge": "add a load of lines to the stored customer totals",
     "stream": "keep a table current as files arrive",
 }
@@ -39,7 +43,7 @@ SUMMARIES = {
 # Every argument that some job takes. Its destination is the name of the job's parameter.
 ARGUMENTS = {
     "source": {"help": "CSV files, or a .parquet table of their numbered rows"},
-    "lines_path": {"help": "Parquet invoice lines"},
+    "lines_path": {"help": "Parquet invoice lines, or the snapshot that the load job wrote"},
     "reports_path": {"help": "search reports: JSON files, or a .parquet table of them"},
     "stream": {"help": "which table to keep current", "choices": STREAMS},
     "arrivals_path": {"help": "the folder in which Parquet files arrive"},
@@ -63,6 +67,12 @@ ARGUMENTS = {
     "--history": {"help": "Parquet lines that show the known customers", "dest": "history_path"},
     "--every": {"help": "keep running at an interval such as '1 minute' (default: catch up, stop)"},
     "--files-per-batch": {"help": "the most files in one micro-batch", "type": int},
+    "--format": {
+        "help": "of the arriving files (default: %(default)s)",
+        "dest": "file_format",
+        "choices": ("parquet", "json"),
+        "default": "parquet",
+    },
 }
 WINDOW = ("--cutoff", "--horizon-days")
 
@@ -79,15 +89,18 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job, **defaults)
 
     modelling = ("output", "--refresh", *WINDOW)
-    searching = ("--trials", "--folds", "--base-only")
-    following = ("--cap", "--history", "--every", "--files-per-batch", *WINDOW)
+    sizes = ("--trials", "--folds")
+    searching = (*sizes, "--base-only")
+    following = ("--cap", "--history", "--every", "--files-per-batch", "--format", *WINDOW)
     add("load", run_ingestion, "source", "output", "--refresh")
     add("explore", run_exploration, "lines_path", "output")
     add("baseline", run_baseline, "lines_path", *modelling, "--trials", trials=GRID_TRIALS)
     add("tune", run_tuning, "lines_path", *modelling, *searching, trials=TRIALS, folds=FOLDS)
     add("compare", run_comparison, "lines_path", "reports_path", *modelling)
+    add("retrain", run_retraining, "lines_path", *modelling, *sizes, trials=TRIALS, folds=FOLDS)
     add("segment", run_segmentation, "lines_path", "reports_path", "output", *WINDOW)
     add("score", run_scoring, "lines_path", "output", *WINDOW)
+    add("net-sales", run_netting, "lines_path", "output")
     add("merge", run_merge, "lines_path", "load_id", "output")
     add("stream", run_stream, "stream", "arrivals_path", "output", *following)
     return parser

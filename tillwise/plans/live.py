@@ -34,11 +34,13 @@ def run_stream(
     window: LabelWindow = DEFAULT_WINDOW,
     every: str | None = None,
     files_per_batch: int | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Keep a stored table current as files arrive, resuming where an earlier run stopped.
 
     ``cap`` applies to ``revenue`` and ``labels``. The latter takes its known customers from
-    ``history_path``, or else from the lines that have arrived when it first starts.
+    ``history_path``, or else from the lines that have arrived when it first starts. With the
+    format ``json``, ``progress`` follows the trials that the tuning job logs.
     """
     job_class, table = STREAMS[stream]
     location = f"{output}/{stream}"
@@ -49,4 +51,4 @@ def run_stream(
         job = MonthlyRevenue(spark, location, cap)
     else:
         job = job_class(spark, location)
-    return job.run(stream_files(spark, arrivals_path, table, files_per_batch), every)
+    return job.run(stream_files(spark, arrivals_path, table, files_per_batch, file_format), every)

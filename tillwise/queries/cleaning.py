@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import cleaning, labels
+from tillwise.plans.netting import run_netting
 from tillwise.queries import inputs
+from tillwise.sources.tables import table_path
+from tillwise.storage import scratch_path
 
 
 def line_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +47,11 @@ def trim_label_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.trim_label_impact(valid, cleaning.revenue_cap(valid))
 
 
+def net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale with the units that were cancelled later, and what the customer kept."""
+    return run_netting(spark, table_path(data_dir, "invoice_lines"), scratch_path(spark, "netting"))
+
+
 IS_HISTORY_SQL = "invoice_ts < TIMESTAMP '2011-06-09'"
 IN_WINDOW_SQL = "invoice_ts BETWEEN TIMESTAMP '2011-06-09' AND TIMESTAMP '2011-12-06'"
 
@@ -145,3 +153,27 @@ TRIM_LABEL_IMPACT_SQL = f"""
     FROM untrimmed LEFT JOIN trimmed USING (customer_id)
     WHERE label_trimmed IS DISTINCT FROM label_untrimmed
 """
+
+NET_SALES_SQL = f"""
+    WITH {CLEAN_LINES_CTE},
+    sales AS (
+        SELECT customer_id, stock_code, price, invoice_ts, invoice, sum(quantity)::BIGINT AS sold
+        FROM valid GROUP BY ALL
+    ),
+    last_of_instant AS (
+        SELECT customer_id, stock_code, price, invoice_ts, max(invoice) AS invoice
+        FROM sales GROUP BY ALL
+    ),
+    reversed AS (
+        SELECT sale.*, sum(-line.quantity)::BIGINT AS units
+        FROM invoice_lines AS line
+        ASOF JOIN last_of_instant AS sale
+            ON line.customer_id = sale.customer_id AND line.stock_code = sale.stock_code
+            AND line.price = sale.price AND line.invoice_ts >= sale.invoice_ts
+        WHERE starts_with(line.invoice, 'C') AND line.quantity < 0
+        GROUP BY ALL
+    )
+    SELECT sales.*, coalesce(units, 0) AS cancelled, greatest(sold - cancelled, 0) AS net_quantity,
+        (net_quantity::DECIMAL(20, 0) * price)::DECIMAL(38, 3) AS net_revenue
+    FROM sales LEFT JOIN reversed USING (customer_id, stock_code, price, invoice_ts, invoice)
+"""

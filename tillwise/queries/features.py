@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import features, labels
+from tillwise.operators import features, labels, seasons
 from tillwise.operators.labels import LABEL, QUARTERLY_WINDOWS
 from tillwise.operators.scaling import feature_array
 from tillwise.queries import inputs
@@ -25,6 +25,11 @@ def base_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.base_features(inputs.clean(spark, data_dir))
 
 
+def seasonal_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each customer leans on the fourth quarter, and whether they bought a year before."""
+    return seasons.seasonal_features(inputs.clean(spark, data_dir))
+
+
 def time_habit_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's usual weekday and hour, and their weekend share."""
     return features.time_habits(inputs.purchases(spark, data_dir))
@@ -211,3 +216,24 @@ FEATURE_VECTORS_SQL = f"""
 ROLLING_CUTOFF_FEATURES_SQL = f"""
     WITH {ROLLING_FEATURES_CTE} SELECT * REPLACE (CAST(cutoff AS DATE) AS cutoff) FROM base
 """
+
+SEASONAL_FEATURES_SQL = f"""
+    WITH {CLEAN_LINES_CTE},
+    customers AS (
+        SELECT customer_id, min(invoice_ts)::DATE AS first_day,
+            count(DISTINCT invoice) FILTER (month(invoice_ts) >= 10) AS q4_invoices,
+            sum(if(month(invoice_ts) >= 10, revenue, 0))::DOUBLE / sum(revenue)::DOUBLE
+                AS q4_revenue_share,
+            max((invoice_ts BETWEEN TIMESTAMP '2010-06-09' AND TIMESTAMP '2010-12-06')::BIGINT)
+                AS bought_year_before
+        FROM clean WHERE invoice_ts < TIMESTAMP '2011-06-09' GROUP BY customer_id
+    ),
+    calendar AS (
+        SELECT customer_id, avg((month(day) >= 10)::INT) AS q4_day_share
+        FROM customers, unnest(range(first_day, DATE '2011-06-09', INTERVAL 1 DAY)) AS days(day)
+        GROUP BY customer_id
+    )
+    SELECT customer_id, q4_invoices, q4_revenue_share, q4_day_share,
+        if(q4_day_share = 0, 1, q4_revenue_share / q4_day_share) AS q4_lift, bought_year_before
+    FROM customers JOIN calendar USING (customer_id)
+"""
