@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.llm.frames import broadcast_if_small, materialised, skew_safe_join
 from tillwise.session import session_defaults
-from tillwise.storage import child_names, is_complete
+from tillwise.storage import child_names, is_complete, scratch_scope
 from tillwise.streaming.live_table import ROCKSDB_STATE, triggered, with_batch_time
 
 DOCUMENT_SCHEMA = "doc_id long, text string"
@@ -109,7 +109,11 @@ class ExactDedup:
         )
 
     def _decide(self, changes: DataFrame, batch_id: int) -> None:
-        changes = materialised(changes, "changes")
+        with scratch_scope(changes.sparkSession):
+            decided = self._decided(materialised(changes, "changes"))
+            decided.write.parquet(f"{self.location}/decisions/{batch_id}-{uuid.uuid4().hex}")
+
+    def _decided(self, changes: DataFrame) -> DataFrame:
         arrivals = changes.where(F.col("first").isNull()).drop("first")
         state = changes.where(F.col("first").isNotNull()).select(
             "digest", F.col("first.doc_id").alias("first_id"), F.col("first.locator").alias("origin")
@@ -117,8 +121,7 @@ class ExactDedup:
         rows = materialised(skew_safe_join(arrivals, state, ["digest"], "locator"), "arrivals")
         is_hit = F.col("locator") != F.col("origin")
         new = rows.where(~is_hit).select("doc_id", "digest", "first_id", F.lit(False).alias("is_copy"))
-        decided = self._compared(rows.where(is_hit)).unionByName(new, allowMissingColumns=True)
-        decided.write.parquet(f"{self.location}/decisions/{batch_id}-{uuid.uuid4().hex}")
+        return self._compared(rows.where(is_hit)).unionByName(new, allowMissingColumns=True)
 
     def _compared(self, hits: DataFrame) -> DataFrame:
         both = hits.select(F.explode(F.array("locator", "origin")).alias("locator")).distinct()
