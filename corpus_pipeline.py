@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.decontamination import flag_contamination
-from tillwise.llm.frames import materialised, unwrapped, wrapped
+from tillwise.llm.frames import unwrapped, wrapped
 from tillwise.llm.mixing import mix_sources
 from tillwise.llm.queries import SHARDS, SOURCE_WEIGHTS, scored_for_toxicity
 from tillwise.llm.sharding import assign_shards
 from tillwise.llm.simhash_dedup import drop_near_duplicates
 from tillwise.llm.tables import read_table
+from tillwise.storage import scratch_path, scratch_scope, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +59,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialised(stage(spark, docs, sf_dir), name)
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            docs = stored(stage(spark, docs, sf_dir), path)
     return docs
 
 
