@@ -1,9 +1,10 @@
+import time
 from types import SimpleNamespace
 
 import pytest
 
 from tillwise import storage
-from tillwise.concurrency import map_concurrently
+from tillwise.concurrency import Budget, map_concurrently
 
 
 def stand_in_session(master: str, settings: dict[str, str]) -> SimpleNamespace:
@@ -31,21 +32,6 @@ def test_a_checkpoint_no_longer_needs_its_source(spark, tmp_path):
     assert copy.count() == 5
 
 
-def test_a_rolling_checkpoint_removes_only_its_own_older_steps(spark):
-    bystander = storage.checkpointed(spark.range(3))
-    before = set(storage.child_names(spark, storage.shared_folder(spark)))
-
-    def added() -> set[str]:
-        return set(storage.child_names(spark, storage.shared_folder(spark))) - before
-
-    with storage.RollingCheckpoint() as checkpoint:
-        rows = bystander
-        for _ in range(3):
-            rows = checkpoint.replace_with(rows.selectExpr("id + 1 AS id"))
-        assert sorted(row.id for row in rows.collect()) == [3, 4, 5] and len(added()) == 1
-    assert not added() and bystander.count() == 3
-
-
 def test_a_scratch_scope_removes_its_own_tables_even_from_threads_that_fail(spark):
     bystander, made = storage.stored(spark.range(3), storage.scratch_path(spark, "kept")), []
 
@@ -66,3 +52,17 @@ def test_concurrent_jobs_keep_their_order_and_the_callers_properties(spark):
     assert results == [(0, "me"), (1, "me"), (2, "me")]
     with pytest.raises(ZeroDivisionError):
         map_concurrently(spark, lambda n: 1 / n, [1, 0])
+
+
+def test_a_budget_holds_across_nested_pools(spark):
+    budget, running, peaks = Budget(5), [], []
+
+    def work(amount: int) -> None:
+        with budget.holding(amount):
+            running.append(min(amount, 5))
+            peaks.append(sum(running))
+            time.sleep(0.01)
+            running.remove(min(amount, 5))
+
+    map_concurrently(spark, lambda _: map_concurrently(spark, work, [1, 2, 2, 9]), range(4))
+    assert len(peaks) == 16 and max(peaks) == 5

@@ -1,14 +1,10 @@
-import numpy as np
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.samples import PLANTED_FEATURES, PLANTED_SCHEMA, planted_customers
-from tillwise.models.boosting import stage_sizes
-from tillwise.models.learners import fit, fit_all, training_side
-from tillwise.models.settings import Setting
+from tillwise.models.learners import fit, training_side
+from tillwise.models.settings import BINS, Setting, warn_unhonoured
 from tillwise.sources.tables import small_table
 
 SETTINGS = [
@@ -56,32 +52,26 @@ def test_neither_row_order_nor_the_hold_out_changes_a_fit(planted_split, trainin
     assert first["p"].tolist() == second["p"].tolist()
 
 
-@pytest.mark.parametrize(("row_share", "stages"), [(0.8, 9), (1.0, 23)])
-def test_stages_stay_close_to_growing_trees_one_by_one(planted_split, training, row_share, stages):
-    params = {"trees": 45, "depth": 3, "rate": 0.1, "row_share": row_share}
-    settings = {
-        "staged": Setting("boost_depth", params),
-        "classical": Setting("boost_depth", {**params, "stage_step": 0}),
-    }
-    staged, classical = fit_all(training, settings, seed=1).values()
-    assert (len(staged.groves), len(classical.groves)) == (stages, 45)
-    fast, slow = (held_out_scores(model, planted_split) for model in (staged, classical))
-    assert np.abs(fast["p"] - slow["p"]).mean() < 0.03
-    labels = fast["repurchase"]
-    assert brute_force.auc(fast["p"], labels) > brute_force.auc(slow["p"], labels) - 0.01
+@pytest.mark.parametrize("row_share", [0.8, 1.0])
+def test_every_round_grows_one_tree_at_the_stated_rate(training, row_share):
+    params = {"trees": 25, "depth": 2, "rate": 0.01, "row_share": row_share}
+    boosted = fit(training, Setting("boost_depth", params)).model
+    assert len(boosted.trees) == 25 and boosted.treeWeights[1:] == [0.01] * 24
 
 
-@given(st.integers(1, 800), st.floats(0.005, 1), st.floats(0.5, 1))
-def test_stages_hold_every_tree_and_none_oversteps(trees, rate, share):
-    sizes = stage_sizes(Setting("boost_depth", {"trees": trees, "rate": rate, "row_share": share}))
-    assert sum(sizes) == trees and min(sizes) >= 1
-    assert max(sizes) * rate <= 1 + 1e-9 and (sizes[0] == 1 or sizes[0] * rate <= 0.5 + 1e-9)
+def test_a_leaf_budget_is_rounded_up_to_a_depth_and_reported(training):
+    setting = Setting("boost_leaf", {"trees": 5, "leaves": 12})
+    leaves = [(tree.numNodes + 1) // 2 for tree in fit(training, setting).model.trees]
+    assert 8 < max(leaves) <= 16 and "16" in setting.unhonoured()["leaves"]
+    depths = [Setting("boost_leaf", {"leaves": n}).tree_depth for n in (31, 32, 63, 127)]
+    assert depths == [5, 5, 6, 7]
 
 
-def test_no_tree_exceeds_the_leaf_budget(training):
-    model = fit(training, SETTINGS[2])
-    leaves = [(tree.numNodes + 1) // 2 for grove in model.groves for tree in grove.model.trees]
-    assert len(leaves) == 40 and 6 < max(leaves) <= 12
+def test_the_bin_count_is_a_setting(training):
+    for params, bins in (({}, BINS), ({"bins": 200}, 200)):
+        setting = Setting("forest", {"trees": 2, "depth": 2, **params})
+        assert fit(training, setting).groves[0].model.getMaxBins() == bins > 32
+        assert str(bins) in setting.unhonoured()["bins"]
 
 
 def test_a_deep_forest_is_divided_into_groves_with_different_trees(training):
@@ -107,11 +97,12 @@ def test_one_label_gives_a_constant_score(planted_split):
 
 def test_parameters_that_cannot_be_honoured_are_reported(caplog):
     setting = Setting("boost_leaf", {"leaves": 63, "l1": 0, "l2": 0.5, "rate": 0.1, "colour": 3})
-    assert set(setting.unhonoured()) == {"leaves", "l2", "colour"}
-    setting.warn_unhonoured()
-    assert "l2=0.5 ignored" in caplog.text
-    assert Setting("forest", {"min_split": 6, "min_leaf": 3}).unhonoured() == {}
-    assert set(Setting("forest", {"min_split": 7, "min_leaf": 3}).unhonoured()) == {"min_split"}
+    assert set(setting.unhonoured()) == {"leaves", "l2", "colour", "rate", "bins"}
+    warn_unhonoured([setting, setting])
+    assert caplog.text.count("boost_leaf l2 ignored") == 1
+    assert set(Setting("forest", {"min_split": 6, "min_leaf": 3}).unhonoured()) == {"bins"}
+    assert "min_split" in Setting("forest", {"min_split": 7, "min_leaf": 3}).unhonoured()
+    assert Setting("logistic").unhonoured() == {}
 
 
 def test_a_column_share_of_one_means_all_columns():

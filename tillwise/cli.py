@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.models.adaptive_search import TRIALS
+from tillwise.models.adaptive_search import PASS_ALLOWANCE, TRIALS
 from tillwise.models.learners import NoUsableReport
 from tillwise.models.random_search import GRID_TRIALS
 from tillwise.operators.labels import DEFAULT_WINDOW, LabelWindow
@@ -52,6 +52,11 @@ ARGUMENTS = {
     "--refresh": {"help": "rebuild the snapshot even if it is intact", "action": "store_true"},
     "--trials": {"help": "settings to try (default: %(default)s)", "type": int},
     "--folds": {"help": "folds of cross-validation (default: %(default)s)", "type": int},
+    "--allowance": {
+        "help": "passes by which a family may outspend another, or inf (default: %(default)s)",
+        "type": float,
+        "default": PASS_ALLOWANCE,
+    },
     "--base-only": {"help": "use 12 features, not 30", "dest": "enriched", "action": "store_false"},
     "--cutoff": {
         "help": "where history ends (default: %(default)s)",
@@ -89,7 +94,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job, **defaults)
 
     modelling = ("output", "--refresh", *WINDOW)
-    sizes = ("--trials", "--folds")
+    sizes = ("--trials", "--folds", "--allowance")
     searching = (*sizes, "--base-only")
     following = ("--cap", "--history", "--every", "--files-per-batch", "--format", *WINDOW)
     add("load", run_ingestion, "source", "output", "--refresh")

@@ -1,18 +1,19 @@
 """Fitting any setting on the training side of a split, and scoring customers with the result."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.concurrency import map_concurrently
+from tillwise.concurrency import Budget, map_concurrently
 from tillwise.models.boosting import fit_boosted
 from tillwise.models.forest import fit_forest
 from tillwise.models.logistic import fit_logistic
-from tillwise.models.settings import Setting
+from tillwise.models.settings import Setting, warn_unhonoured
 from tillwise.models.training import ConstantModel, Model, TrainingSet
 from tillwise.operators.labels import LABEL
 from tillwise.operators.sampling import SEED
@@ -20,6 +21,12 @@ from tillwise.operators.saved_reports import TOP_FEATURES, newest_winner
 from tillwise.sources.tables import small_table
 from tillwise.storage import checkpointed
 
+# MLlib assembles trees in the application's own process. These limits are shared by all threads.
+MAX_NODES_IN_PROGRESS = 32_000_000
+MAX_FITS_IN_PROGRESS = 32
+
+_nodes = Budget(MAX_NODES_IN_PROGRESS)
+
 
 class NoUsableReport(LookupError):
     """No saved search report names a model family and its parameters."""
@@ -53,22 +60,33 @@ def training_side(split: DataFrame, names: Sequence[str]) -> TrainingSet:
 def fit(training: TrainingSet, setting: Setting, seed: int = SEED, quiet: bool = False) -> Model:
     """Fit ``setting``. Unless ``quiet``, log the parameters that the learner cannot honour."""
     if not quiet:
-        setting.warn_unhonoured()
-    if not training.has_both_labels:
-        return ConstantModel.of(training)
-    if setting.family == "logistic":
-        return fit_logistic(training, float(setting["l2"]))
-    if setting.family == "forest":
-        return fit_forest(training, setting, seed)
-    return fit_boosted(training, setting, seed)
+        warn_unhonoured([setting])
+    with fitted(training, setting, seed) as model:
+        return model
+
+
+@contextmanager
+def fitted(training: TrainingSet, setting: Setting, seed: int = SEED) -> Iterator[Model]:
+    """A model that counts against the limits on fits in progress until the block ends."""
+    least = MAX_NODES_IN_PROGRESS // MAX_FITS_IN_PROGRESS
+    with _nodes.holding(max(setting.most_nodes(training.size), least)):
+        if not training.has_both_labels:
+            yield ConstantModel.of(training)
+        elif setting.family == "logistic":
+            yield fit_logistic(training, float(setting["l2"]))
+        elif setting.family == "forest":
+            yield fit_forest(training, setting, seed)
+        else:
+            yield fit_boosted(training, setting, seed)
 
 
 def fit_all(
-    training: TrainingSet, settings: Mapping[str, Setting], seed: int = SEED, quiet: bool = False
+    training: TrainingSet, settings: Mapping[str, Setting], seed: int = SEED
 ) -> dict[str, Model]:
     """Fit several named settings side by side."""
+    warn_unhonoured(settings.values())
     models = map_concurrently(
-        training.spark, lambda setting: fit(training, setting, seed, quiet), settings.values()
+        training.spark, lambda setting: fit(training, setting, seed, quiet=True), settings.values()
     )
     return dict(zip(settings, models, strict=True))
 

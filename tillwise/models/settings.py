@@ -1,7 +1,7 @@
 """Model settings in the vocabulary of the saved reports, and how far MLlib can honour them."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 log = logging.getLogger(__name__)
@@ -11,6 +11,10 @@ Value = int | float | str
 # MLlib grows no deeper tree.
 MAX_DEPTH = 30
 
+# Trees split a feature only between this many of its quantiles. The statistics that every task
+# ships for every node grow in proportion.
+BINS = 48
+
 # The parameters of each model family, with the values that apply when a setting leaves one out.
 _BOOSTING = {
     "trees": 100,
@@ -21,15 +25,28 @@ _BOOSTING = {
     "l2": 0.0,
     "min_gain": 0.0,
     "pos_weight": 1.0,
-    "stage_step": 0.5,
+    "bins": BINS,
 }
 DEFAULTS: dict[str, dict[str, Value]] = {
     "logistic": {"l2": 1.0},
-    "forest": {"trees": 100, "depth": 10, "min_split": 2, "min_leaf": 1, "col_share": "sqrt"},
+    "forest": {
+        "trees": 100,
+        "depth": 10,
+        "min_split": 2,
+        "min_leaf": 1,
+        "col_share": "sqrt",
+        "bins": BINS,
+    },
     "boost_depth": {**_BOOSTING, "depth": 6, "min_leaf": 5},
     "boost_leaf": {**_BOOSTING, "depth": MAX_DEPTH, "leaves": 31, "min_leaf": 20},
 }
 
+# How a family's learner differs from the usual one, whatever the setting.
+_APPROXIMATIONS = dict.fromkeys(
+    ("boost_depth", "boost_leaf"),
+    {"rate": "scales gradient steps, not Newton steps, and the first tree enters in full"},
+)
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -47,12 +64,23 @@ class Setting:
 
     @property
     def tree_depth(self) -> int:
-        """The depth to grow. A leaf budget allows the deepest tree that cannot exceed it."""
+        """The depth to grow. A leaf budget gets the shallowest tree that can use all of it."""
         depth = min(int(self["depth"]), MAX_DEPTH)
         if self.family == "boost_leaf":
-            return min(depth, int(self["leaves"]).bit_length() - 1)
+            return min(depth, (int(self["leaves"]) - 1).bit_length())
         return depth
 
+    @property
+    def passes(self) -> int:
+        """How often a fit of trees passes over the data. A forest grows all its trees at once."""
+        return self.tree_depth * (1 if self.family == "forest" else int(self["trees"]))
+
+    def most_nodes(self, rows: int) -> int:
+        """A bound on the tree nodes of a model that is fitted on ``rows`` customers."""
+        if self.family == "logistic":
+            return 0
+        return 2 * int(self["trees"]) * min(2**self.tree_depth, rows // int(self["min_leaf"]))
+
     @property
     def feature_subset(self) -> str:
         """``col_share`` as MLlib wants it, where "1" would mean one feature and "1.0" means all."""
@@ -72,7 +100,9 @@ class Setting:
 
     def unhonoured(self) -> dict[str, str]:
         """The parameters that the learner cannot apply as given, and what it does instead."""
-        notes = {}
+        notes = dict(_APPROXIMATIONS.get(self.family, {}))
+        if "bins" in DEFAULTS[self.family]:
+            notes["bins"] = f"splits lie between {self['bins']} quantiles of each feature"
         for name, value in self.params.items():
             if name not in DEFAULTS[self.family]:
                 notes[name] = f"ignored: {self.family} has no such parameter"
@@ -84,15 +114,25 @@ class Setting:
                 notes[name] = "scaled for a tree's root, so it is looser further down"
             elif name == "depth" and int(value) > MAX_DEPTH:
                 notes[name] = f"lowered to {MAX_DEPTH}"
-            elif name == "leaves" and self.tree_depth < int(self["depth"]):
-                notes[name] = f"kept by growing level by level to depth {self.tree_depth}"
+            elif name == "leaves" and int(value) < 2**self.tree_depth:
+                notes[name] = f"rounded up to the {2**self.tree_depth} of a tree grown by levels"
+            elif name == "col_share" and self.family != "forest" and self.feature_subset != "1.0":
+                notes[name] = "drawn for every node, not once per tree"
+            elif name == "min_leaf" and self.family == "boost_depth":
+                notes[name] = "counts rows, not their curvature"
         return notes
 
-    def warn_unhonoured(self) -> None:
-        """Log what ``unhonoured`` finds."""
-        if notes := self.unhonoured():
-            details = (f"{name}={self.params[name]} {note}" for name, note in notes.items())
-            log.warning("%s: %s", self.family, "; ".join(details))
+
+def warn_unhonoured(settings: Iterable[Setting]) -> None:
+    """Log what ``unhonoured`` finds in a single message, each kind of note once per family."""
+    notes = {
+        (setting.family, name): note
+        for setting in settings
+        for name, note in setting.unhonoured().items()
+    }
+    if notes:
+        details = (f"{family} {name} {note}" for (family, name), note in notes.items())
+        log.warning("Not applied as given: %s", "; ".join(details))
 
 
 # The untuned models that every comparison starts from.

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +48,11 @@ class TrainingSet:
         rows = with_vector(rows.sortWithinPartitions("customer_id"), names).drop(*names)
         return cls(checkpointed(rows), tuple(names), size, positives)
 
+    def fingerprint(self) -> int:
+        """A hash of ids, labels and features that depends on neither row order nor float noise."""
+        row_hash = F.xxhash64("customer_id", LABEL, vector_to_array(VECTOR, "float32"))
+        return self.rows.agg(F.bit_xor(row_hash)).first()[0] or 0
+
     @property
     def spark(self) -> SparkSession:
         """The session of the rows."""

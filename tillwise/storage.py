@@ -91,36 +91,6 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-class RollingCheckpoint:
-    """Checkpoints for the steps of an iteration, of which only the newest stays on storage.
-
-    It deletes nothing but the checkpoints that it has written itself, the last one on leaving.
-    """
-
-    def __init__(self) -> None:
-        self._newest: DataFrame | None = None
-
-    def __enter__(self) -> "RollingCheckpoint":
-        return self
-
-    def __exit__(self, *exception) -> None:
-        self._discard()
-
-    def replace_with(self, frame: DataFrame) -> DataFrame:
-        """Checkpoint ``frame``, which may depend on the previous checkpoint, then drop that one."""
-        successor = checkpointed(frame)
-        self._discard()
-        self._newest = successor
-        return successor
-
-    def _discard(self) -> None:
-        if self._newest is not None:
-            folder = self._newest._jdf.logicalPlan().rdd().getCheckpointFile().get()
-            system, path = _resolve(self._newest.sparkSession, folder)
-            system.delete(path, True)
-            self._newest = None
-
-
 def stored(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` as the Parquet table at ``path`` and read it back.
 
