@@ -48,7 +48,8 @@ def test_csv_files_can_be_loaded_and_then_explored(spark, tmp_path, capsys):
 
 
 def test_the_progress_stream_follows_the_log_of_a_search(spark, tmp_path, capsys):
-    log, trial = TrialLog(spark, str(tmp_path), 7), Trial(0, Setting("forest", {"trees": 5}), 0.8125, 1)
+    log = TrialLog(spark, str(tmp_path), 7)
+    trial = Trial(0, Setting("forest", {"trees": 5}), 0.8125, 1)
     log.record(trial, [trial])
     main(["stream", "progress", f"{log.folder}/trials", str(tmp_path), "--format", "json"], spark)
     assert "0.8125" in capsys.readouterr().out

@@ -10,7 +10,7 @@ PURCHASE = ["customer_id", "stock_code", "price"]
 
 
 def matched_movements(raw: DataFrame) -> DataFrame:
-    """The ``units`` sold or, if negative, cancelled on each invoice, with the ``sale`` they count to.
+    """The ``units`` sold or, if negative, cancelled on each invoice, and their ``sale``.
 
     A cancellation counts to the latest sale at or before it, to the last invoice on ties, and has
     no ``sale`` if there is none. Sales are looked up within the day and then among the days, so no

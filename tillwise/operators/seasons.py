@@ -1,4 +1,4 @@
-"""Seasonal features. A gift wholesaler's customers may be silent all year and return each autumn."""
+"""Seasonal features. Some customers are silent all year and yet return every autumn."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

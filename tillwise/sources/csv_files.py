@@ -43,7 +43,7 @@ def _numbered_lines(spark: SparkSession, path: str, header_pattern: str) -> Data
     )
     # Serial numbers depend on how splits are packed into tasks, so they are fixed by storing them.
     lines = stored(lines, scratch_path(spark, "sheets"))
-    in_split = Window.partitionBy(_SPLIT).orderBy("serial").rowsBetween(Window.unboundedPreceding, 0)
+    in_split = Window.partitionBy(_SPLIT).orderBy("serial")
     counted = lines.withColumn("odd_in_split", F.sum("odd").over(in_split))
 
     odd_so_far = F.col("odd_before") + F.col("odd_in_split")

@@ -33,15 +33,20 @@ class _Layer(NamedTuple):
 class KeyedTable:
     """A stored table with one current row per non-null key.
 
-    Rows are dealt into ``buckets`` by a hash of the first key column, and sorted by key. Each upsert
-    writes only its changed rows, into a folder named after its version. Readers ignore folders whose
-    write has not finished, and repeating the newest version replaces it, so a job can stop anywhere
-    and start again. Only buckets that change are compacted. What that supersedes is removed if this
-    object wrote it; ``superseded`` lists what earlier runs left behind.
+    Rows are dealt into ``buckets`` by a hash of the first key column, and sorted by key. Each
+    upsert writes only its changed rows, into a folder named after its version. Readers ignore
+    folders whose write has not finished, and repeating the newest version replaces it, so a job can
+    stop anywhere and start again. Only buckets that change are compacted. What that supersedes is
+    removed if this object wrote it; ``superseded`` lists what earlier runs left behind.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], schema: str, buckets: int = BUCKETS
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        schema: str,
+        buckets: int = BUCKETS,
     ) -> None:
         self.spark = spark
         self.path = path
