@@ -58,7 +58,7 @@ def test_ftrl_recovers_a_planted_weight_and_sets_the_others_to_zero():
 
 def test_a_sample_keeps_its_bound_when_rows_repeat(spark):
     docs = documents(spark, [(i // 5, "text") for i in range(500)] + [(None, "text")])
-    ids = [row.doc_id for row in sampled(docs, docs.select("doc_id"), draw(1), 50).collect()]
+    ids = [row.doc_id for row in sampled(docs, docs.select("doc_id"), F.lit(100), 50, 1).collect()]
     assert 0 < len(ids) == len(set(ids)) <= 50
 
 
@@ -166,4 +166,5 @@ def test_models_fitted_on_nothing_object_to_nothing(spark):
     classifier = fit_quality_classifier(nothing)
     assert identifier.predict(one).first().lang_pred == "und"
     assert not chain.score(one).first().rejected and classifier.score(one).first().kept
-    assert all(not apply(nothing).collect() for apply in (identifier.predict, chain.score, classifier.score))
+    for apply in (identifier.predict, chain.score, classifier.score):
+        assert apply(nothing).collect() == []

@@ -71,9 +71,11 @@ def test_simhash_fingerprints_and_components(spark, small_dir, corpus):
 
 
 def test_just_the_documents_with_a_benchmark_passage_are_flagged(spark, medium_dir):
-    docs, items = (read_table(spark, medium_dir, name).collect() for name in ("documents", "benchmark"))
+    docs = read_table(spark, medium_dir, "documents").collect()
+    items = read_table(spark, medium_dir, "benchmark").collect()
     leaky = {row.doc_id for row in docs for item in items if item.text.lower() in row.text.lower()}
-    assert leaky and ids(queries.benchmark_decontamination(spark, medium_dir).where("contaminated")) == leaky
+    flagged = queries.benchmark_decontamination(spark, medium_dir).where("contaminated")
+    assert leaky and ids(flagged) == leaky
 
 
 def test_the_shard_manifest_describes_every_text(spark, small_dir, corpus):

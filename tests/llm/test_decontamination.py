@@ -39,8 +39,9 @@ def leaky_rows() -> list[tuple]:
         "quid pro",
         prose(52, 20),
     ]
+    embedded = (f"{prose(60 + i, 30)} {own} {prose(80 + i, 30)}" for i, own in enumerate(passages))
     return [
-        *((100 + i, f"{prose(60 + i, 30)} {own} {prose(80 + i, 30)}") for i, own in enumerate(passages)),
+        *enumerate(embedded, start=100),
         (200, " ".join(LONG.split()[:70])),
         (201, f"{prose(99, 20_000)} {SHORT}"),
         (202, SHORT),
@@ -65,7 +66,7 @@ def true_matches() -> dict[tuple, list[tuple]]:
     return {row: matches(row[1]) for row in leaky_rows()}
 
 
-def test_matches_equal_those_of_comparing_every_window(spark, benchmark, true_matches, either_route):
+def test_matches_are_those_of_trying_every_window(spark, benchmark, true_matches, either_route):
     found = benchmark_matches(documents(spark, leaky_rows()), benchmark)
     expected = [(row[0], *match) for row, matches in true_matches.items() for match in matches]
     assert {doc_id for doc_id, *_ in expected} >= {100, 101, 102, 105, 107, 109, 200, 201}
@@ -86,7 +87,7 @@ def test_every_row_is_flagged_with_its_best_match(spark, benchmark, true_matches
 
 def test_only_fingerprints_within_the_radius_are_verified(spark, benchmark):
     docs = documents(spark, [(1, LONG), (2, changed(LONG, 40))])
-    assert [row.doc_id for row in benchmark_matches(docs, benchmark, Matching(radius=0)).collect()] == [1]
+    assert_rows(benchmark_matches(docs, benchmark, Matching(radius=0)).select("doc_id"), [(1,)])
 
 
 def test_empty_tables_flag_nothing(spark, benchmark):

@@ -62,7 +62,8 @@ def test_reruns_agree_whatever_the_partitioning(spark):
 
 
 def test_awkward_rows_are_each_packed(spark):
-    rows = [(*row, "only") for row in awkward_rows()] + [(50, "unwanted", "other"), (51, "", "void")]
+    rows = [(*row, "only") for row in awkward_rows()]
+    rows += [(50, "unwanted", "other"), (51, "", "void")]
     docs = with_clashing_columns(documents(spark, rows, "source string"))
     mix = mix_sources(docs, {"only": 1, "void": 1}, share=5, max_epochs=2)
     sizes = [(i, len(brute_force.words(text)), source) for i, text, source in rows]

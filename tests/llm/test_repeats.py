@@ -55,7 +55,8 @@ def test_a_sketch_that_is_far_too_small_changes_no_result(spark, length):
 
 
 @pytest.mark.parametrize(
-    ("layout", "length"), [*((layout, 50) for layout in LAYOUTS), ("one block", 1), ("one block", 9)]
+    ("layout", "length"),
+    [*((layout, 50) for layout in LAYOUTS), ("one block", 1), ("one block", 9)],
 )
 def test_byte_strings_stay_in_their_first_document(spark, layout, length):
     rows = repetitive_rows()
@@ -68,7 +69,7 @@ def test_byte_strings_stay_in_their_first_document(spark, layout, length):
 def test_removed_ranges_are_in_bytes_of_the_input_and_never_cross_documents(spark):
     rows = [(1, "abc"), (2, "def"), (3, "é bcde"), (4, "é bcde é bcd")]
     kept = remove_earlier_strings(documents(spark, rows), 4).orderBy("doc_id").collect()
-    assert [[tuple(span) for span in row.removed] for row in kept] == [[], [], [], [(0, 7), (8, 14)]]
+    assert [row.removed for row in kept] == [[], [], [], [(0, 7), (8, 14)]]
 
 
 @pytest.mark.parametrize("operator", [remove_repeated_windows, remove_earlier_strings])

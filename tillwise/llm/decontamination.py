@@ -1,9 +1,9 @@
 """Finding the documents that hold a benchmark item or something close to it.
 
-Windows as long as an item get a SimHash fingerprint. The fingerprints are cut into blocks and looked
-up by multi-index hashing (Norouzi, Punjani and Fleet, 2012): if two differ in at most ``radius``
-bits, some block differs in at most ``radius // blocks``, so the join on blocks finds every pair
-within the radius. The exact similarity of the shingles, weighted by their counts, then decides.
+Windows as long as an item get a SimHash fingerprint, which is cut into blocks and looked up by
+multi-index hashing (Norouzi, Punjani and Fleet, 2012): if two fingerprints differ in at most
+``radius`` bits, some block differs in at most ``radius // blocks``, so the join on blocks finds all
+pairs within the radius. The exact similarity of the shingles, weighted by their counts, decides.
 
 A window can reach that similarity only if as large a share of its shingles occurs in the benchmark
 at all. One lookup per word rules out all other windows before they cost a fingerprint. Everything
@@ -60,7 +60,7 @@ class Matching:
         """For each block, every mask of at most ``radius // blocks`` of its bits."""
         counts = range(self.radius // self.blocks + 1)
         bits = ([1 << bit for bit in range(j - i)] for i, j in self._bounds)
-        return [[sum(some) for count in counts for some in combinations(own, count)] for own in bits]
+        return [[sum(some) for n in counts for some in combinations(own, n)] for own in bits]
 
     @property
     def _bounds(self) -> list[tuple[int, int]]:
@@ -111,7 +111,7 @@ def simhash(shingles: Column) -> Column:
 
     def packed(margins: Column) -> Column:
         bits = F.transform(F.reverse(margins), lambda margin: (margin > 0).cast("long"))
-        return F.aggregate(bits, F.lit(0).cast("long"), lambda high, bit: F.shiftleft(high, 1) + bit)
+        return F.aggregate(bits, F.lit(0).cast("long"), lambda top, bit: F.shiftleft(top, 1) + bit)
 
     hashes = F.transform(shingles, lambda shingle: F.xxhash64(shingle))
     return F.aggregate(hashes, F.array_repeat(F.lit(0), 64), voted, packed)
@@ -136,7 +136,7 @@ class _Search:
         self.is_small = (size or 0) <= MAX_BROADCAST_BYTES
 
     def matches(self, docs: DataFrame) -> DataFrame:
-        """The document ``key``, ``start``, ``item_id`` and ``similarity`` of all matching windows."""
+        """The ``key``, ``start``, ``item_id`` and ``similarity`` of all matching windows."""
         candidates = self._within_radius(self._described(self._windows(docs)))
         items = self.items.select("item", "item_id", F.col("shingles").alias("wanted"))
         paired = self._joined(candidates, items, ["item"]).withColumn(

@@ -116,11 +116,13 @@ class ExactDedup:
     def _decided(self, changes: DataFrame) -> DataFrame:
         arrivals = changes.where(F.col("first").isNull()).drop("first")
         state = changes.where(F.col("first").isNotNull()).select(
-            "digest", F.col("first.doc_id").alias("first_id"), F.col("first.locator").alias("origin")
+            "digest",
+            F.col("first.doc_id").alias("first_id"),
+            F.col("first.locator").alias("origin"),
         )
         rows = materialised(skew_safe_join(arrivals, state, ["digest"], "locator"), "arrivals")
         is_hit = F.col("locator") != F.col("origin")
-        new = rows.where(~is_hit).select("doc_id", "digest", "first_id", F.lit(False).alias("is_copy"))
+        new = rows.where(~is_hit).select("doc_id", "digest", "first_id", is_hit.alias("is_copy"))
         return self._compared(rows.where(is_hit)).unionByName(new, allowMissingColumns=True)
 
     def _compared(self, hits: DataFrame) -> DataFrame:

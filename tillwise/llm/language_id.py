@@ -77,9 +77,8 @@ class LanguageIdentifier:
         has_answer = _has_letter() & F.lit(bool(self.languages))
         rows = wrapped(docs, logits=F.when(has_answer, self._logits(readable_text())))
         best = F.array_max("logits")
-        total = F.aggregate(
-            "logits", F.lit(0.0), lambda so_far, own: so_far + F.exp((own - best) / self.temperature)
-        )
+        odds = F.transform("logits", lambda own: F.exp((own - best) / self.temperature))
+        total = F.aggregate(odds, F.lit(0.0), lambda so_far, own: so_far + own)
         language = F.get(_names(self.languages), F.array_position("logits", best).cast("int") - 1)
         return unwrapped(
             rows,
@@ -123,13 +122,14 @@ def fit_language_identifier(
 
     label = (F.array_position(_names(languages), F.col("lang")) - 1).cast("int").alias("label")
     peers = F.lit(list(counts.values())).cast("array<long>")[F.col("label")]
-    sample = sampled(labelled, labelled.select("doc_id", label), draw(seed) * peers, max_examples)
+    sample = sampled(labelled, labelled.select("doc_id", label), peers, max_examples, seed)
     sample = materialised(sample, "languages")
     is_held_back = (draw(seed + 3) < CALIBRATION_SHARE) & (peers * CALIBRATION_SHARE >= 1)
 
     target = F.array(*(F.col("label") == number for number in range(classes)))
     parts = math.ceil(min(total, max_examples) / EXAMPLES_PER_PART)
-    [model] = learner.fit(as_examples(sample.where(~is_held_back), target, parts, seed), tf_idf, classes)
+    examples = as_examples(sample.where(~is_held_back), target, parts, seed)
+    [model] = learner.fit(examples, tf_idf, classes)
     return LanguageIdentifier(languages, tf_idf, model).calibrated_on(sample.where(is_held_back))
 
 

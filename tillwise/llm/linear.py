@@ -39,7 +39,7 @@ class LinearModel:
     @classmethod
     def of(cls, entries: pa.Table, classes: int, inputs: int) -> "LinearModel":
         """From rows of ``feature``, ``label`` and ``weight``. Dense inputs count down from -1."""
-        feature, label, weight = (entries[name].to_numpy() for name in ("feature", "label", "weight"))
+        feature, label, weight = map(np.asarray, entries.select(["feature", "label", "weight"]))
         is_dense = feature < 0
         features, columns = np.unique(feature[~is_dense], return_inverse=True)
         # One more column, of zeros, stands for every feature without a weight.
@@ -192,13 +192,17 @@ def draw(seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / float(1 << 53)
 
 
-def sampled(docs: DataFrame, candidates: DataFrame, priority: Column, most: int) -> DataFrame:
-    """The ``most`` candidates of least ``priority``, each with its document's text, one per id.
+def sampled(
+    docs: DataFrame, candidates: DataFrame, peers: Column, most: int, seed: int
+) -> DataFrame:
+    """Up to ``most`` candidates, each with its document's text, one per id.
 
-    Ids are picked before any text is read, and only those few are broadcast.
+    ``peers`` is the size of a candidate's stratum. All strata get equal shares as far as they go.
+    Each is thinned to about ``most`` ids before the sort, and only the ids picked are broadcast.
     """
-    known = candidates.where(F.col("doc_id").isNotNull())
-    picked = known.orderBy(priority, *candidates.columns).limit(most)
+    priority = draw(seed) * peers
+    thinned = candidates.where(F.col("doc_id").isNotNull() & (priority < most))
+    picked = thinned.orderBy(priority, *candidates.columns).limit(most)
     return one_per(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id"), "doc_id")
 
 

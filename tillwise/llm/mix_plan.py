@@ -20,7 +20,7 @@ SLOT_SCHEMA = "shard long, slot long, source_no long, epoch long, block long, wo
 def capped_targets(
     sizes: Sequence[int], weights: Sequence[float], share: float, max_epochs: int
 ) -> list[Fraction]:
-    """Divide ``share`` of all sizes by weight, resharing what exceeds ``max_epochs`` of a source."""
+    """Divide ``share`` of all sizes by weight, resharing what a source has too few epochs for."""
     targets = [Fraction(0)] * len(sizes)
     budget = Fraction(share) * sum(sizes)
     weighted = {source: Fraction(weight) for source, weight in enumerate(weights) if weight}

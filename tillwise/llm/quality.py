@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.features import in_chunks, readable_text
 from tillwise.llm.frames import materialised, unwrapped, wrapped
-from tillwise.llm.linear import Ftrl, LinearModel, as_examples, as_lists, draw, sampled, softmax
+from tillwise.llm.linear import Ftrl, LinearModel, as_examples, as_lists, sampled, softmax
 from tillwise.llm.quality_signals import (
     ABSTAIN,
     GOOD,
@@ -138,8 +138,9 @@ def fit_quality_classifier(
     def posterior(texts: pa.Array) -> pa.Array:
         return as_lists(label_model.posterior(votes_on(texts)))
 
-    sample = sampled(texts, texts.select("doc_id"), draw(seed), max_examples)
-    parts = math.ceil(min(counts.sum(), max_examples) / EXAMPLES_PER_PART)
+    total = int(counts.sum())
+    sample = sampled(texts, texts.select("doc_id"), F.lit(total), max_examples, seed)
+    parts = math.ceil(min(total, max_examples) / EXAMPLES_PER_PART)
     examples = materialised(as_examples(sample, posterior("text"), parts, seed), "quality")
     [scorer] = learner.fit(examples, hashed_features, classes=2)
     return QualityClassifier(label_model, scorer)

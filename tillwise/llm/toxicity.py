@@ -132,7 +132,8 @@ def telling_words(rows: Sparse, targets: np.ndarray) -> Sparse:
     holders = holders[np.searchsorted(words, suspects)]
 
     count, positives = len(targets), is_positive.sum()
-    observed = np.array([[hits, holders - hits], [positives - hits, count - positives - holders + hits]])
+    others = holders - hits
+    observed = np.array([[hits, others], [positives - hits, count - positives - others]])
     expected = observed.sum(axis=0) * observed.sum(axis=1, keepdims=True) / count
     ratios = np.divide(observed, expected, out=np.ones(expected.shape), where=observed > 0)
     association = 2 * (observed * np.log(ratios)).sum(axis=(0, 1))
@@ -148,7 +149,7 @@ def _labelled_sample(
     present = materialised(labelled.join(docs.select("doc_id"), "doc_id", "semi"), "labels")
     peers = present.groupBy("truths").agg(F.count("*").alias("peers"))
     candidates = skew_safe_join(present, peers, ["truths"], "doc_id", small=is_small(peers))
-    sample = sampled(docs, candidates, draw(seed) * F.col("peers"), most)
+    sample = sampled(docs, candidates, F.col("peers"), most, seed)
     # Copies of a text would pass for independent evidence, and leak from one fold into another.
     return one_per(sample, "text")
 
