@@ -21,7 +21,8 @@ def wrapped(docs: DataFrame, **working: Column) -> DataFrame:
 
 def unwrapped(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns inside ``row``, followed by ``results``, which replace those of their names."""
-    own = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
+    replaced = {name.lower() for name in results}
+    own = [name for name in rows.schema["row"].dataType.names if name.lower() not in replaced]
     computed = rows.select("row", *(column.alias(name) for name, column in results.items()))
     return computed.select(*(F.col("row")[name].alias(name) for name in own), *results)
 
