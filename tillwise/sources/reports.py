@@ -6,8 +6,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.sources.tables import REPORT_SCHEMA
-from tillwise.storage import write_text
+from tillwise.sources.tables import REPORT_SCHEMA, small_table
+from tillwise.storage import child_names, write_text
 
 
 def write_report(spark: SparkSession, path: str, report: Mapping) -> None:
@@ -28,7 +28,11 @@ def read_saved_reports(spark: SparkSession, path: str) -> DataFrame:
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(REPORT_SCHEMA).parquet(path)
-    return spark.read.text(path, wholetext=True, pathGlobFilter="*.json").select(
+    # Naming a folder's own files keeps Spark from looking into the partitioned tables beside them.
+    files = [f"{path}/{name}" for name in child_names(spark, path) if name.endswith(".json")]
+    if not files and child_names(spark, path):
+        return small_table(spark, [], REPORT_SCHEMA)
+    return spark.read.text(files or path, wholetext=True, pathGlobFilter="*.json").select(
         F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 1).alias("report_id"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("saved_at"),
         F.col("value").alias("body"),
