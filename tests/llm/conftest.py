@@ -1,6 +1,6 @@
 import pytest
 
-from tillwise.llm import decontamination, exact_dedup, frames, simhash_dedup
+from tillwise.llm import components, decontamination, exact_dedup, frames, simhash_dedup
 from tillwise.operators import ordering
 
 
@@ -9,6 +9,7 @@ def either_route(request, monkeypatch) -> None:
     """Run a test as it is, and again on the routes that are meant for large tables."""
     if request.param == "large":
         monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", -1)
+        monkeypatch.setattr(components, "LINKS_PER_TASK", 10)
         monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", -1)
         monkeypatch.setattr(exact_dedup, "MAX_NAMED_FILES", 0)
         monkeypatch.setattr(simhash_dedup, "TILE_SIDE", 5)

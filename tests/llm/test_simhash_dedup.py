@@ -12,6 +12,7 @@ from tests.llm.samples import (
     prose,
     with_clashing_columns,
 )
+from tillwise.llm import components
 from tillwise.llm.components import connected_components
 from tillwise.llm.simhash_dedup import drop_near_duplicates, near_duplicate_groups, near_links
 from tillwise.sources.tables import small_table
@@ -81,7 +82,9 @@ def test_a_dense_crowd_gives_links_in_proportion_to_its_size(spark):
     assert len(near_pairs(crowd, 3)) > 60 * len(crowd) and links.count() < 5 * len(crowd)
 
 
-def test_components_of_a_chain_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("links_per_task", [2, 1_000])
+def test_components_of_a_chain_a_star_and_a_loop(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
     chain = random.Random(0).sample(range(-20, 20), 40)
     links = [*pairwise(chain), *((500, leaf) for leaf in range(100, 200)), (700, 700)]
     stars = connected_components(small_table(spark, links, "node long, parent long"))

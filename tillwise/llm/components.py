@@ -1,30 +1,61 @@
 """Connected components of a link table of any size.
 
-Large-star and small-star steps alternate until every component is a star around its least node, as
-in Kiveris and others, "Connected Components in MapReduce and Beyond" (2014). Even a long chain
-takes only a logarithmic number of steps, and the joins are salted for nodes with many links.
+Each task first contracts a bounded share of the links to stars. Large-star and small-star steps
+then alternate until every component is one star around its least node, as in Kiveris and others,
+"Connected Components in MapReduce and Beyond" (2014). Even a long chain takes only a logarithmic
+number of steps, and the joins are salted for nodes with many links.
 """
 
+from collections.abc import Iterable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.frames import materialised, skew_safe_join
 
+LINK_SCHEMA = "node long, parent long"
+LINKS_PER_TASK = 1_000_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` but the least of its component, with that least node as ``parent``.
 
     ``links`` has the same two columns, in any direction and with any repeats.
     """
-    downward = links.where(F.col("node") != F.col("parent")).select(
-        F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent")
-    )
-    edges = materialised(downward.distinct(), "links")
+    edges = materialised(_contracted(materialised(links.distinct(), "links")), "links")
     while not _only_stars(edges):
         edges = materialised(_small_star(_large_star(edges)), "links")
     return edges
 
 
+def spanning_stars(ids: np.ndarray, pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+    """Link each of ``ids`` to the least that it reaches through ``pairs`` of their positions."""
+    nodes, numbers = np.unique(ids, return_inverse=True)
+    roots = np.arange(len(nodes))
+    for left, right in pairs:
+        one, other = numbers[left], numbers[right]
+        while (apart := roots[one] != roots[other]).any():
+            one, other = roots[one[apart]], roots[other[apart]]
+            np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+    linked = roots != np.arange(len(nodes))
+    return pa.table({"node": nodes[linked], "parent": nodes[roots[linked]]})
+
+
+def _contracted(links: DataFrame) -> DataFrame:
+    """The same components, with every link leading from a larger node to a smaller one."""
+
+    def stars(own: pa.Table) -> pa.Table:
+        ids = np.concatenate([own["node"].to_numpy(), own["parent"].to_numpy()])
+        return spanning_stars(ids, [np.split(np.arange(len(ids)), 2)])
+
+    share = F.pmod(F.xxhash64("node", "parent"), F.lit(links.count() // LINKS_PER_TASK + 1))
+    return links.withColumn("share", share).groupBy("share").applyInArrow(stars, LINK_SCHEMA)
+
+
 def _least_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("parent").alias("least"))
 

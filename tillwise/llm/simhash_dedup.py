@@ -1,8 +1,8 @@
 """Near-duplicate groups by SimHash, with the pairs found at the anchor points of a covering code.
 
 Anchor points are from Afrati and others, "Fuzzy Joins Using MapReduce" (2012). The anchors are the
-words of a Hamming code, whose covering radius is 1. A string goes to every anchor within that radius
-plus the threshold, so it is present at the nearest anchor of each of its partners.
+words of a Hamming code, whose covering radius is 1. A string goes to every anchor within that
+radius plus the threshold, so it is present at the nearest anchor of each of its partners.
 
 Over all 64 bits and a threshold of 3 that would be 10,000 anchors for each fingerprint. But of two
 halves, one differs in at most 1 bit. The code is therefore laid over each half with a threshold of
@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.components import connected_components
+from tillwise.llm.components import LINK_SCHEMA, connected_components, spanning_stars
 from tillwise.llm.frames import (
     broadcast_if_small,
     is_small,
@@ -98,7 +98,7 @@ def near_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     return (
         tiles.withColumn("group", group)
         .groupBy("group")
-        .applyInArrow(lambda own: _spanning_links(own, max_distance), "node long, parent long")
+        .applyInArrow(lambda own: _spanning_links(own, max_distance), LINK_SCHEMA)
     )
 
 
@@ -107,7 +107,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     own = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
     prints = materialised(docs.select(row_key().alias("key"), own), "fingerprints")
     rank = F.struct(F.col("key.doc_id").isNull(), "key")
-    distinct = materialised(prints.groupBy("fingerprint").agg(F.min(rank).alias("rank")), "distinct")
+    distinct = materialised(prints.groupBy("fingerprint").agg(F.min(rank).alias("rank")), "values")
 
     stars = connected_components(near_links(distinct, max_distance))
     rooted = distinct.join(stars, F.col("fingerprint") == F.col("node"), "left").select(
@@ -180,12 +180,7 @@ def _tiles(down: Column, across: Column) -> Column:
 def _spanning_links(tiles: pa.Table, max_distance: int) -> pa.Table:
     """At most one link per fingerprint, connecting all that the tiles' near pairs connect."""
     tiles = tiles.sort_by([("anchor", "ascending"), ("tile", "ascending")])
-    prints, nodes = np.unique(tiles["fingerprint"].to_numpy(), return_inverse=True)
-    roots = np.arange(len(prints))
-    for one, other in _near_pairs(tiles, max_distance):
-        roots = _merged(roots, nodes[one], nodes[other])
-    linked = roots != np.arange(len(prints))
-    return pa.table({"node": prints[linked], "parent": prints[roots[linked]]})
+    return spanning_stars(tiles["fingerprint"].to_numpy(), _near_pairs(tiles, max_distance))
 
 
 def _near_pairs(tiles: pa.Table, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -200,13 +195,3 @@ def _near_pairs(tiles: pa.Table, max_distance: int) -> Iterator[tuple[np.ndarray
         other = visitors[ranges(starts[i:j], ends[i:j])]
         is_near = np.bitwise_count(bits[one] ^ bits[other]) <= max_distance
         yield one[is_near], other[is_near]
-
-
-def _merged(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The least node of each node's tree once the trees of every pair are joined."""
-    while (apart := roots[one] != roots[other]).any():
-        one, other = roots[one[apart]], roots[other[apart]]
-        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots
