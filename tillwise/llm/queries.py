@@ -1,6 +1,6 @@
 """Each corpus operator applied, with its production settings, to the tables of a data folder."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.decontamination import flag_contamination
@@ -115,10 +115,14 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ring_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """A manifest of 24 shards whose row counts are at most one apart."""
-    return assign_shards(read_table(spark, data_dir, "documents"), SHARDS).select(
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    size = F.octet_length(text).cast("long") + RECORD_HEADER_BYTES
+    docs = read_table(spark, data_dir, "documents")
+    described = docs.withColumns({"size": size, "text_crc32": F.crc32(text)})
+    return assign_shards(described, SHARDS).select(
         "doc_id",
-        (F.octet_length(_text_bytes()).cast("long") + RECORD_HEADER_BYTES).alias("size"),
-        F.crc32(_text_bytes()).alias("text_crc32"),
+        "size",
+        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",
@@ -138,7 +142,3 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document gives to a mix as large as the corpus, in up to three epochs."""
     docs = read_table(spark, data_dir, "documents")
     return mix_sources(docs, SOURCE_WEIGHTS, share=1.0, max_epochs=3).ledger()
-
-
-def _text_bytes() -> Column:
-    return F.coalesce("text", F.lit("")).cast("binary")

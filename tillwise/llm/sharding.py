@@ -17,7 +17,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.frames import unwrapped, wrapped
+from tillwise.llm.frames import row_key
 from tillwise.sources.tables import small_table
 
 # Positions on the ring are exact as doubles.
@@ -48,7 +48,7 @@ def assign_shards(
     when a shard is added.
 
     Only ``doc_id`` and the row counts decide; texts may be null, empty, long or equal. Rows that
-    tie in their id, repeated rows among them, each get a slot, in the order of their texts. A row
+    tie in their id, repeated rows among them, each get a slot, ordered by their text hash. A row
     without an id is placed by its text. Columns named ``shard`` or ``slot`` are replaced, others
     are kept, and an empty table stays empty.
     """
@@ -58,9 +58,11 @@ def assign_shards(
     total = docs.count()
     even_cuts = np.linspace(0, RING_SIZE, min(total // ROWS_PER_CELL + 2, MAX_CELLS))
     cuts = np.union1d(nodes, even_cuts)
-    located = Bucketizer(splits=cuts.tolist(), inputCol="position", outputCol="cell").transform(
-        wrapped(docs, position=ring_position().cast("double"))
-    )
+    # Unlike a struct, renaming lets Spark leave unused columns out of the shuffle.
+    names = {f"own_{place}": name for place, name in enumerate(docs.columns)}
+    keyed = docs.select(ring_position().cast("double"), row_key(), "*")
+    into_cells = Bucketizer(splits=cuts.tolist(), inputCol="position", outputCol="cell")
+    located = into_cells.transform(keyed.toDF("position", "key", *names))
     located = located.withColumn("cell", F.col("cell").cast("int"))
 
     arc_of_cell = (np.searchsorted(nodes, cuts, "right") % len(nodes)).tolist()
@@ -77,7 +79,7 @@ def assign_shards(
         "cell int, before long, placements array<struct<stop:long,shard:int,slot_minus_rank:long>>",
     )
 
-    in_cell = Window.partitionBy("cell").orderBy("position", "row.doc_id", "row.text")
+    in_cell = Window.partitionBy("cell").orderBy("position", "key")
     ranked = (
         located.withColumn("rank", F.row_number().over(in_cell) - 1)
         .join(F.broadcast(plan), "cell")
@@ -85,7 +87,8 @@ def assign_shards(
     )
     placement = F.filter("placements", lambda placed: placed["stop"] > F.col("rank"))[0]
     slot = F.col("rank") + placement["slot_minus_rank"]
-    return unwrapped(ranked, shard=placement["shard"], slot=slot)
+    kept = {own: name for own, name in names.items() if name.lower() not in ("shard", "slot")}
+    return ranked.select(*kept, placement["shard"], slot).toDF(*kept.values(), "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
