@@ -1,7 +1,6 @@
 import pytest
 
-from tillwise.llm import components, decontamination, exact_dedup, frames, simhash_dedup
-from tillwise.operators import ordering
+from tillwise.llm import components, decontamination, exact_dedup, frames, mixing, simhash_dedup
 
 
 @pytest.fixture(params=["small", "large"])
@@ -14,4 +13,4 @@ def either_route(request, monkeypatch) -> None:
         monkeypatch.setattr(exact_dedup, "MAX_NAMED_FILES", 0)
         monkeypatch.setattr(simhash_dedup, "TILE_SIDE", 5)
         monkeypatch.setattr(simhash_dedup, "ROWS_PER_GROUP", 500)
-        monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 20)
+        monkeypatch.setattr(mixing, "MIN_STRETCHES", 2)

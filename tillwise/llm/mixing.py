@@ -5,18 +5,21 @@ from dataclasses import dataclass
 from itertools import cycle, islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwise.llm.frames import materialised, row_key, unwrapped, wrapped
 from tillwise.llm.mix_plan import SLOT_SCHEMA, MixPlan, capped_targets
 from tillwise.llm.texts import WORD
-from tillwise.operators.ordering import with_running
 from tillwise.sources.tables import small_table
 
 # Bounds sources times shards, and with it the plan that every task receives.
 MAX_PLAN_CELLS = 2_000_000
 
+# A source is packed in stretches, at least this many, of at most about this many documents.
+MIN_STRETCHES = 256
+ROWS_PER_STRETCH = 100_000
+
 Weights = Mapping[str | None, float] | Sequence[float]
 
 
@@ -68,8 +71,8 @@ class Mix:
     def _pieces(self, how: str = "inner") -> DataFrame:
         """For each slot that meets a document: the words ``skipped`` and the ``length`` taken."""
         start, end = F.col("start"), F.col("start") + F.col("size")
-        first, last = (F.call_function("div", at, F.lit(self.block_words)) for at in (start, end - 1))
-        packed = self.layout.where("size > 0").withColumn("block", F.explode(F.sequence(first, last)))
+        outer = (F.call_function("div", word, F.lit(self.block_words)) for word in (start, end - 1))
+        packed = self.layout.where("size > 0").withColumn("block", F.explode(F.sequence(*outer)))
         block_start = F.col("block") * self.block_words
         since = F.greatest(start, block_start)
         until = F.least(end, block_start + F.coalesce("words", F.lit(0)))
@@ -79,7 +82,7 @@ class Mix:
         return pieces.where("length > 0") if how == "inner" else pieces
 
     def _with_rows(self, wanted: DataFrame) -> DataFrame:
-        return wanted.join(wrapped(self.docs, key=_key()).dropDuplicates(["key"]), "key")
+        return wanted.join(wrapped(self.docs, key=row_key().withField("source", F.xxhash64("source"))).dropDuplicates(["key"]), "key")
 
 
 def mix_sources(
@@ -108,7 +111,8 @@ def mix_sources(
     """
     spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = materialised(docs.select(_key().alias("key"), "source", size.alias("size")), "sizes")
+    key = row_key().withField("source", F.xxhash64("source")).alias("key")
+    sized = materialised(docs.select(key, "source", size.alias("size")), "sizes")
     totals = _source_sizes(sized, most=MAX_PLAN_CELLS // shards)
     sizes = list(totals.values())
     targets = capped_targets(sizes, _weights_of(list(totals), weights), share, max_epochs)
@@ -120,18 +124,37 @@ def mix_sources(
         "source_no long, name string, source_size long, target double",
     )
     numbered = sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
-    shuffled = numbered.withColumn("order", F.xxhash64("key", F.lit(seed))).drop("name")
-    layout = with_running(shuffled, ["source_no"], ["order", "key"], ["size"])
+    layout = _packed(numbered.drop("name"), sized.count(), seed)
 
     def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch(plan.fill(batch["id"].to_numpy())) for batch in batches)
 
     slots = spark.range(int(plan.counts.sum())).mapInArrow(filled, SLOT_SCHEMA)
-    return Mix(docs, layout.withColumnRenamed("size_before", "start"), slots, block_words)
+    return Mix(docs, layout, slots, block_words)
+
 
+def _packed(sized: DataFrame, count: int, seed: int) -> DataFrame:
+    """Add each document's ``start`` among the words of its source, in a shuffled order.
 
-def _key() -> Column:
-    return row_key().withField("source", F.xxhash64("source"))
+    The order is that of a hash, whose leading bits cut even the largest source into even stretches.
+    """
+    bits = max(count // ROWS_PER_STRETCH, MIN_STRETCHES - 1).bit_length()
+    order = F.xxhash64("key", F.lit(seed))
+    rows = sized.withColumn("stretch", F.shiftright(order, 64 - bits))
+    keys = ["source_no", "stretch"]
+
+    def words_before(window: WindowSpec) -> Column:
+        return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+
+    in_source = Window.partitionBy("source_no").orderBy("stretch")
+    totals = rows.groupBy(keys).agg(F.sum("size").alias("size"))
+    offsets = totals.select(*keys, words_before(in_source).alias("offset"))
+    return (
+        rows.withColumn("start", words_before(Window.partitionBy(keys).orderBy(order, "key")))
+        .join(offsets.hint("shuffle_hash"), keys)
+        .withColumn("start", F.col("offset") + F.col("start"))
+        .drop("stretch", "offset")
+    )
 
 
 def _source_sizes(sized: DataFrame, most: int) -> dict[str | None, int]:
