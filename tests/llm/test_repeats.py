@@ -1,3 +1,5 @@
+from itertools import count, islice
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,7 +11,8 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_rows, physical_plan
 from tests.llm import brute_force
 from tests.llm.samples import awkward_rows, documents, prose, with_clashing_columns
-from tillwise.llm.count_min import CountMin
+from tillwise.llm import parcels
+from tillwise.llm.count_min import MAX_COUNT, CountMin
 from tillwise.llm.difference_cover import suffix_array
 from tillwise.llm.substring_dedup import remove_repeated_windows
 from tillwise.llm.suffix_dedup import remove_earlier_strings
@@ -66,6 +69,17 @@ def test_byte_strings_stay_in_their_first_document(spark, layout, length):
     assert_rows(kept.withColumn("removed", F.size("removed")), expected)
 
 
+def test_shards_that_are_opened_part_by_part_give_the_same(spark, monkeypatch, set_conf):
+    monkeypatch.setattr(parcels, "INSTALMENT_BYTES", 0)
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    rows = repetitive_rows()
+    words = remove_repeated_windows(documents(spark, rows), block_bytes=20_000)
+    assert_rows(words.drop("removed"), brute_force.unrepeated_words(rows, 35))
+    strings = remove_earlier_strings(documents(spark, rows), block_bytes=20_000)
+    counted = strings.withColumn("removed", F.size("removed"))
+    assert_rows(counted, brute_force.first_seen_bytes(rows, 50))
+
+
 def test_removed_ranges_are_in_bytes_of_the_input_and_never_cross_documents(spark):
     rows = [(1, "abc"), (2, "def"), (3, "é bcde"), (4, "é bcde é bcd")]
     kept = remove_earlier_strings(documents(spark, rows), 4).orderBy("doc_id").collect()
@@ -102,8 +116,17 @@ def test_merged_sketches_never_underestimate():
     sketch = CountMin(depth=3, width=2_000, slice_width=700)
     sent = pa.concat_tables(sketch.of_block(i, keys, np.ones(300)) for i, keys in enumerate(blocks))
     slices = (sent.filter(pc.field("receiver") == i) for i in sent["receiver"].unique())
-    merged = pa.concat_tables(map(sketch.merge, slices))
+    merged = pa.Table.from_batches(out for own in slices for out in sketch.merge(own.to_batches()))
     truth = np.bincount(np.concatenate(blocks).astype(np.int64))
     for block, keys in enumerate(blocks):
         estimates = sketch.estimates(keys, merged.filter(pc.field("receiver") == block))
         assert (estimates >= truth[keys]).all() and (estimates == truth[keys]).mean() > 0.9
+
+
+def test_blocks_are_answered_as_they_arrive_once_their_counter_is_full(monkeypatch):
+    monkeypatch.setattr(parcels, "INSTALMENT_BYTES", 0)
+    sketch, key = CountMin(depth=1, width=10, slice_width=10), np.array([5], np.uint64)
+    endless = (sketch.of_block(i, key, np.array([30_000])).to_batches()[0] for i in count())
+    answers = pa.Table.from_batches(islice(filter(len, sketch.merge(endless)), 4))
+    assert answers["receiver"].to_pylist() == list(range(6))
+    assert all(sketch.estimates(key, answers[i : i + 1]) == MAX_COUNT for i in range(6))

@@ -6,6 +6,7 @@ merged counters that it touched, and no others, so nothing is broadcast or colle
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,12 +45,25 @@ class CountMin:
         return parcels.pack(block, slices, entries)
 
     @staticmethod
-    def merge(sketches: pa.Table) -> pa.Table:
-        """Add up one slice of all sketches and return to each block the counters that it sent."""
-        blocks, entries, _ = parcels.unpack(sketches, _ENTRY)
-        _, places = np.unique(entries["cell"], return_inverse=True)
-        merged = np.minimum(np.bincount(places, entries["count"]), MAX_COUNT).astype(_COUNT)
-        return parcels.pack(sketches["receiver"][0].as_py(), blocks, merged[places])
+    def merge(sketches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add up one slice of all sketches and return to each block the counters that it sent.
+
+        A block whose counters are all full is answered at once, so a key that every block has
+        never piles up.
+        """
+        blocks, entries, full = np.empty(0, np.int64), np.empty(0, _ENTRY), np.empty(0, np.uint32)
+        for instalment in parcels.instalments(sketches):
+            number = instalment["receiver"][0].as_py()
+            senders, arrived, _ = parcels.unpack(instalment, _ENTRY)
+            blocks, entries = np.append(blocks, senders), np.append(entries, arrived)
+            cells, places = np.unique(entries["cell"], return_inverse=True)
+            sums = np.bincount(places, entries["count"]) + MAX_COUNT * np.isin(cells, full)
+            full = np.union1d(full, cells[sums >= MAX_COUNT])
+            counters = np.minimum(sums, MAX_COUNT).astype(_COUNT)[places]
+            waits = np.isin(blocks, blocks[counters < MAX_COUNT])
+            yield from parcels.pack(number, blocks[~waits], counters[~waits]).to_batches()
+            blocks, entries, counters = blocks[waits], entries[waits], counters[waits]
+        yield from parcels.pack(number, blocks, counters).to_batches()
 
     def estimates(self, keys: np.ndarray, merged: pa.Table) -> np.ndarray:
         """At least the corpus-wide count of each of the keys that a block was sketched from."""

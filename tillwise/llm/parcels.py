@@ -4,6 +4,7 @@ A Spark row costs more than a record of six bytes does, so all records that one
 another travel in one row, a parcel. Spark groups the parcels by ``receiver``.
 """
 
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -15,6 +16,9 @@ from tillwise.llm.texts import Texts
 
 SCHEMA = "receiver long, sender long, records binary, passages binary"
 
+# Ordinary groups are smaller than this. One that every block writes to is opened part by part.
+INSTALMENT_BYTES = 16 << 20
+
 
 class Delivery(NamedTuple):
     """The records that a group received, ordered by sender, and the bytes that came with them."""
@@ -27,7 +31,7 @@ class Delivery(NamedTuple):
 def pack(
     sender: int, receivers: np.ndarray, records: np.ndarray, passages: Texts | None = None
 ) -> pa.Table:
-    """One parcel per receiver. ``receivers`` ascend; ``passages`` has a text for each record."""
+    """One parcel per receiver. Equal ones are adjacent; ``passages`` has a text per record."""
     bounds = np.append(np.flatnonzero(np.diff(receivers, prepend=-1)), len(receivers))
     count = len(bounds) - 1
     bodies = [None] * count
@@ -45,6 +49,19 @@ def pack(
     )
 
 
+def instalments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The parcels of one receiver, in tables of about ``INSTALMENT_BYTES``."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= INSTALMENT_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def unpack(parcels: pa.Table, record: np.dtype) -> Delivery:
     """Open the parcels of one receiver, which hold records of the type ``record``."""
     parcels = parcels.sort_by("sender")

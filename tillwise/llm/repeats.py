@@ -9,12 +9,14 @@ Documents are dealt into blocks of a few megabytes, by one shuffle that three pa
 
 Blocks, sketch slices and shards grow in number with the corpus, not in size. A block sends one of
 its copies of a passage, and an anchor that is too common for one shard is given up: its windows are
-routed one by one, by their whole content.
+routed one by one, by their whole content. A shard that still gets a copy from very many blocks
+answers them as they stream in, and holds only one.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +61,10 @@ class RepeatSearch:
 
         ``cut`` makes those columns from a batch of texts and the mask of their repeated bytes.
         """
+
+        def compare(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _compare(self.windows, shard)
+
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self._blocks)).alias("block")
         rows = docs.select(block, F.col("doc_id").cast("long"), F.col("text").cast("binary"))
         blocks = rows.repartition("block").groupBy("block")
@@ -68,9 +74,7 @@ class RepeatSearch:
         candidates = blocks.cogroup(merged.groupBy("receiver")).applyInArrow(
             lambda own, counters: self._candidates(own, counters), parcels.SCHEMA
         )
-        found = candidates.groupBy("receiver").applyInArrow(
-            lambda shard: self._compare(shard), parcels.SCHEMA
-        )
+        found = candidates.groupBy("receiver").applyInArrow(compare, parcels.SCHEMA)
         return blocks.cogroup(found.groupBy("receiver")).applyInArrow(
             lambda own, repeated: _cut_block(own, repeated, cut),
             f"doc_id long, {schema}, {_REMOVED_SCHEMA}",
@@ -101,15 +105,6 @@ class RepeatSearch:
         shift = passages.starts[source] - contents.offsets[source]
         return singles._replace(starts=singles.starts + shift, ends=singles.ends + shift)
 
-    def _compare(self, shard: pa.Table) -> pa.Table:
-        blocks, records, data = parcels.unpack(shard, _PASSAGE)
-        is_open = records["open"]
-        source, found = _repeated_ranges(self.windows, records[is_open], data)
-        receivers = np.concatenate([blocks[is_open][source], blocks[~is_open]])
-        found = np.concatenate([found, records[~is_open][["start", "size"]].astype(_RANGE)])
-        order = np.argsort(receivers, kind="stable")
-        return parcels.pack(shard["receiver"][0].as_py(), receivers[order], found[order])
-
 
 class _Block:
     """The documents of a block, in an order that is the same in every pass and every retry."""
@@ -123,12 +118,10 @@ class _Block:
 
     def without_copies(self, passages: Passages, windows: Windows) -> Passages:
         """Set aside the passages that are repeats within the block, all but one of each."""
-        contents = self.texts.slices(passages.starts, passages.ends).to_arrow()
-        classes = contents.dictionary_encode().indices.to_numpy()
-        is_copy = windows.repeats(classes, self._doc_ids_at(passages.starts))
+        contents = self.texts.slices(passages.starts, passages.ends)
+        is_copy, stays = _copies_among(windows, contents, self._doc_ids_at(passages.starts))
         self._copies.append(passages.take(is_copy))
-        is_copy[np.unique(classes, return_index=True)[1]] = False
-        return passages.take(~is_copy)
+        return passages.take(stays)
 
     def parcels(self, passages: Passages, shards: int) -> pa.Table:
         """Send ``passages`` to be compared. The ranges set aside ride along, without content."""
@@ -149,25 +142,72 @@ class _Block:
         return self.doc_ids.fill_null(_LAST_ID).to_numpy()[rows]
 
 
-def _repeated_ranges(
-    windows: Windows, passages: np.ndarray, data: np.ndarray
+class _Received(NamedTuple):
+    """Passages in a shard: the block of each, its record, and all their bytes."""
+
+    blocks: np.ndarray
+    records: np.ndarray
+    data: np.ndarray
+
+    @property
+    def contents(self) -> Texts:
+        return Texts(self.data, offsets_of(self.records["size"]))
+
+    def take(self, kept: np.ndarray) -> "_Received":
+        data = self.data[np.repeat(kept, self.records["size"])]
+        return _Received(self.blocks[kept], self.records[kept], data)
+
+
+def _compare(windows: Windows, shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tell every block which ranges of the passages that it sent to this shard are repeats."""
+    held = None
+    for instalment in parcels.instalments(shard):
+        number = instalment["receiver"][0].as_py()
+        blocks, records, data = parcels.unpack(instalment, _PASSAGE)
+        is_open = records["open"]
+        yield from _answers(number, blocks[~is_open], records[~is_open])
+        arrived = _Received(blocks[is_open], records[is_open], data)
+        if held is not None:
+            is_copy, stays = _copies_among(windows, held.contents, held.records["doc_id"])
+            yield from _answers(number, held.blocks[is_copy], held.records[is_copy])
+            arrived = _Received(*map(np.concatenate, zip(held.take(stays), arrived, strict=True)))
+        held = arrived
+    if len(held.records):
+        yield from _answers(number, *_repeated_ranges(windows, held))
+
+
+def _answers(shard: int, blocks: np.ndarray, found: np.ndarray) -> list[pa.RecordBatch]:
+    order = np.argsort(blocks, kind="stable")
+    ordered = found[["start", "size"]].astype(_RANGE)[order]
+    return parcels.pack(shard, blocks[order], ordered).to_batches()
+
+
+def _copies_among(
+    windows: Windows, passages: Texts, doc_ids: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ranges that repeated windows cover, each with the number of its passage."""
-    if not len(passages):
-        return np.empty(0, np.int64), np.empty(0, _RANGE)
-    encoded = Texts(data, offsets_of(passages["size"])).to_arrow().dictionary_encode()
+    """Which passages are repeats as a whole, and which must stay for others to be compared with."""
+    classes = passages.to_arrow().dictionary_encode().indices.to_numpy()
+    is_copy = windows.repeats(classes, doc_ids)
+    stays, (_, firsts) = ~is_copy, np.unique(classes, return_index=True)
+    stays[firsts[np.bincount(classes, stays) == 0]] = True
+    return is_copy, stays
+
+
+def _repeated_ranges(windows: Windows, passages: _Received) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges that repeated windows cover, and the block of each."""
+    encoded = passages.contents.to_arrow().dictionary_encode()
     distinct, codes = Texts.of(encoded.dictionary), encoded.indices.to_numpy()
     spans, classes = windows.classified(distinct)
 
     occurring = ranges(spans.offsets[codes], spans.offsets[codes + 1])
     per_passage = np.diff(spans.offsets)[codes]
-    is_repeat = windows.repeats(classes[occurring], np.repeat(passages["doc_id"], per_passage))
-    found = runs(is_repeat, offsets_of(per_passage))
+    doc_ids = np.repeat(passages.records["doc_id"], per_passage)
+    found = runs(windows.repeats(classes[occurring], doc_ids), offsets_of(per_passage))
 
     source = owners_of(found.offsets)
     starts, ends = spans.starts[occurring[found.starts]], spans.ends[occurring[found.ends - 1]]
-    shift = passages["start"][source] - distinct.offsets[codes[source]]
-    return source, np.rec.fromarrays([starts + shift, ends - starts], _RANGE)
+    shift = passages.records["start"][source] - distinct.offsets[codes[source]]
+    return passages.blocks[source], np.rec.fromarrays([starts + shift, ends - starts], _RANGE)
 
 
 def _cut_block(rows: pa.Table, repeated: pa.Table, cut: Cut) -> pa.Table:
