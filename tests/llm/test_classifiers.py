@@ -19,7 +19,6 @@ from tillwise.llm.linear import Ftrl, draw, sampled, softmax
 from tillwise.llm.quality import LabelModel, fit_quality_classifier
 from tillwise.llm.tables import read_table
 from tillwise.llm.toxicity import fit_toxicity_chain
-from tillwise.sources.tables import small_table
 
 
 @pytest.fixture(scope="module")

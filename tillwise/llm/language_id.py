@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.features import Sparse, character_ngrams, in_chunks, readable_text
 from tillwise.llm.frames import materialised, unwrapped, wrapped
-from tillwise.llm.linear import Ftrl, LinearModel, as_examples, as_lists, draw, sampled, softmax
+from tillwise.llm.linear import Ftrl, LinearModel, as_examples, as_lists, draw, sampled
 from tillwise.llm.texts import totals
 
 UNDETERMINED = "und"
