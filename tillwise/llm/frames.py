@@ -27,9 +27,15 @@ def unwrapped(rows: DataFrame, **results: Column) -> DataFrame:
     return computed.select(*(F.col("row")[name].alias(name) for name in own), *results)
 
 
-def row_key() -> Column:
-    """Identifies a document in joins, even if its id is null or another text has the same id."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text"))
+def row_key(*further: str) -> Column:
+    """Identifies a document in joins, even if its id is null or another text has the same id.
+
+    The cast gives the key the very type that it has when read back from a table. Otherwise Spark
+    would shuffle rows again that are already partitioned by it.
+    """
+    hashed = ("text", *further)
+    fields = ", ".join(f"{name}: long" for name in ("doc_id", *hashed))
+    return F.struct("doc_id", *map(F.xxhash64, hashed)).cast(f"struct<{fields}>")
 
 
 def one_per(rows: DataFrame, column: str) -> DataFrame:

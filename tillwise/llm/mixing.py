@@ -82,7 +82,7 @@ class Mix:
         return pieces.where("length > 0") if how == "inner" else pieces
 
     def _with_rows(self, wanted: DataFrame) -> DataFrame:
-        return wanted.join(wrapped(self.docs, key=row_key().withField("source", F.xxhash64("source"))).dropDuplicates(["key"]), "key")
+        return wanted.join(wrapped(self.docs, key=row_key("source")).dropDuplicates(["key"]), "key")
 
 
 def mix_sources(
@@ -111,7 +111,7 @@ def mix_sources(
     """
     spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    key = row_key().withField("source", F.xxhash64("source")).alias("key")
+    key = row_key("source").alias("key")
     sized = materialised(docs.select(key, "source", size.alias("size")), "sizes")
     totals = _source_sizes(sized, most=MAX_PLAN_CELLS // shards)
     sizes = list(totals.values())
