@@ -11,14 +11,14 @@ import numpy as np
 
 def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     """The positions of the bytes ``data`` in the order of the ``depth`` bytes that start there."""
-    return _sorted_suffixes(data.astype(np.int64) + 1, depth)
+    return _sorted_suffixes(data.astype(np.int16) + 1, depth)
 
 
 def _sorted_suffixes(symbols: np.ndarray, depth: int) -> np.ndarray:
     size = len(symbols)
-    text = np.append(symbols, [0, 0, 0])
+    text = np.pad(symbols, (0, 3))
     if depth <= 3 or size <= 3:
-        return _order(_triples(text, np.arange(size)))
+        return _order(_triples(text[:size], text[1 : size + 1], text[2 : size + 2]))
     sample = _sorted_sample(text, size, depth)
     return _with_remaining(text, size, sample)
 
@@ -27,7 +27,7 @@ def _sorted_sample(text: np.ndarray, size: int, depth: int) -> np.ndarray:
     """Sort the suffixes at 1 and 2 modulo 3: by their first triple, then by the triples' names."""
     # The first class runs up to the end itself, so that its last triple sets it off from the next.
     sample = np.concatenate([np.arange(1, size + 1, 3), np.arange(2, size, 3)])
-    order, names = _named(_triples(text, sample))
+    order, names = _named(_triples(text[sample], text[1:][sample], text[2:][sample]))
     if names.max() < len(sample):
         order = _sorted_suffixes(names, math.ceil(depth / 3))
     ordered = sample[order]
@@ -36,35 +36,43 @@ def _sorted_sample(text: np.ndarray, size: int, depth: int) -> np.ndarray:
 
 def _with_remaining(text: np.ndarray, size: int, sample: np.ndarray) -> np.ndarray:
     """Merge in the suffixes at 0 modulo 3, from which one or two steps lead into the sample."""
-    ranks = np.zeros(size + 3, np.int64)
-    ranks[sample] = np.arange(1, len(sample) + 1)
+    ranks = np.zeros(size + 3, np.int32)
+    ranks[sample] = np.arange(1, len(sample) + 1, dtype=np.int32)
     by_one_step = _paired(text[:size], ranks[1 : size + 1])
-    by_two_steps = _paired(_paired(text[:size], text[1 : size + 1]), ranks[2 : size + 2])
+    by_two_steps = _triples(text[:size], text[1 : size + 1], ranks[2 : size + 2])
 
     remaining = 3 * _order(by_one_step[::3])
-    is_first_class = sample % 3 == 1
-    before = np.searchsorted(by_one_step[sample[is_first_class]], by_one_step[remaining])
-    before += np.searchsorted(by_two_steps[sample[~is_first_class]], by_two_steps[remaining])
+    # A class's keys are sorted afresh, which is faster than fetching them in the sample's order.
+    before = np.searchsorted(np.sort(by_one_step[1::3]), by_one_step[remaining])
+    before += np.searchsorted(np.sort(by_two_steps[2::3]), by_two_steps[remaining])
     # Suffixes that agree to the full depth are in no order, so their places need not ascend.
-    return np.insert(sample, np.maximum.accumulate(before), remaining)
+    places = np.maximum.accumulate(before) + np.arange(len(remaining))
 
+    merged, is_sampled = np.empty(size, np.int64), np.ones(size, bool)
+    is_sampled[places] = False
+    merged[places], merged[np.flatnonzero(is_sampled)] = remaining, sample
+    return merged
 
-def _triples(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    return _paired(_paired(text[starts], text[starts + 1]), text[starts + 2])
+
+def _triples(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
+    return _paired(_paired(first, second), third)
 
 
 def _paired(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
     """One integer per pair, in the pairs' order."""
-    if _bits(major) + _bits(minor) > 63:
+    shift = _bits(minor)
+    if _bits(major) + shift > 63:
         _, major = _named(major)
-    return major << _bits(minor) | minor
+    keys = np.left_shift(major, shift, dtype=np.int64)
+    keys |= minor
+    return keys
 
 
 def _named(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order of ``keys`` and each one's rank among the distinct keys, from 1."""
     order = _order(keys)
-    names = np.empty(len(keys), np.int64)
-    names[order] = np.cumsum(np.diff(keys[order], prepend=-1) != 0)
+    ordered, names = keys[order], np.ones(len(keys), np.int32)
+    names[order[1:]] = 1 + np.cumsum(ordered[1:] != ordered[:-1], dtype=np.int32)
     return order, names
 
 
