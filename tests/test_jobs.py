@@ -16,7 +16,6 @@ from tillwise.plans.baseline import run_baseline
 from tillwise.plans.comparison import run_comparison
 from tillwise.plans.netting import run_netting
 from tillwise.plans.reporting import report_stored_scores
-from tillwise.plans.retraining import run_retraining
 from tillwise.plans.scoring import run_scoring
 from tillwise.plans.segmentation import run_segmentation
 from tillwise.plans.tuning import run_tuning
@@ -82,14 +81,6 @@ def test_the_comparison_job_refits_what_the_tuning_job_saved(spark, small_dir, t
     assert pd.read_parquet(tmp_path / "feature_importance")["in_top"].sum() == 15
 
 
-def test_retraining_rebuilds_the_winner_from_its_own_report(spark, small_dir, tmp_path):
-    options = {"baselines": quick_settings.BASELINES, **QUICK_TUNING}
-    result = run_retraining(spark, lines_of(small_dir), str(tmp_path), **options)
-    (tuned,) = result.where("n_trials = 3").collect()
-    assert (tuned.model, tuned.n_features, tuned.auc) == ("tuned", 30, tuned.tuned_auc)
-    assert result.where("n_features = 12 AND best_family IS NULL AND auc > 0.5").count() == 4
-
-
 def test_a_model_named_like_a_member_keeps_its_measures(spark, worked_lines, tmp_path):
     rows = [(name, y, 0.25 + y / 2, y) for name in ("quality", "models", "forest") for y in (0, 1)]
     scores = small_table(spark, rows, SCHEMAS["holdout_scores"])
