@@ -113,6 +113,19 @@ def test_later_links_of_the_chain_build_on_earlier_ones(abusive, awkward, spark)
     assert_keeps_other_columns(chain.score(awkward), replaced=[])
 
 
+def test_abuse_is_recognised_in_forms_that_no_label_has_shown(spark):
+    # Made-up abuse: compounds of "grubb", each of which occurs in a single document.
+    def text(i: int) -> str:
+        return prose(i, 40) + (f" grubb{i}a grubb{i}b" if i % 5 == 0 else "")
+
+    docs = documents(spark, [(i, text(i), int(i % 5 == 0)) for i in range(400)], "insult int")
+    train, unseen = docs.where("doc_id < 300"), docs.where("doc_id >= 300")
+    chain = fit_toxicity_chain(train, train, ["insult"])
+    assert share(chain.score(unseen), "rejected = (insult = 1)") == 1
+    one_form = documents(spark, [(1, f"grubby {prose(1, 40)} grubby"), (2, "grubbed")])
+    assert share(chain.score(one_form), "rejected") == 0
+
+
 def test_a_fold_is_predicted_by_a_model_that_never_saw_it(spark):
     rows = [(i, "grub" if i < 20 else "fine", i // 40, [float(i < 20)]) for i in range(120)]
     sample = documents(spark, rows, "fold int, truths array<double>").withColumns(

@@ -72,13 +72,17 @@ def alphabet(characters: Texts) -> np.ndarray:
     return np.arange(characters.data.max(initial=0) + 1, dtype=np.uint32).view("U1")
 
 
-def token_hashes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The row and hash of each run of letters and digits, or of other signs, ignoring case."""
+def token_hashes(texts: pa.Array | pa.ChunkedArray, stem_length: int) -> tuple[np.ndarray, ...]:
+    """The row, hash and stem hash of each run of letters and digits, or of other signs.
+
+    Case is ignored. The stem is a run's first ``stem_length`` characters.
+    """
     characters = code_points(pc.utf8_lower(texts))
     signs = alphabet(characters)
     kinds = np.strings.isalnum(signs).astype(np.int8) + ~np.strings.isspace(signs)
     tokens = runs(kinds[characters.data], characters.offsets)
-    return owners_of(tokens.offsets), span_hashes(characters.data, tokens.starts, tokens.ends)
+    ends = np.stack([tokens.ends, np.minimum(tokens.ends, tokens.starts + stem_length)])
+    return owners_of(tokens.offsets), *span_hashes(characters.data, tokens.starts, ends)
 
 
 def character_ngrams(texts: pa.Array | pa.ChunkedArray, longest: int, bits: int) -> Sparse:

@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.features import Sparse, in_chunks, readable_text, token_hashes
 from tillwise.llm.frames import is_small, materialised, one_per, skew_safe_join, unwrapped, wrapped
+from tillwise.llm.hashing import mix
 from tillwise.llm.linear import Ftrl, LinearModel, as_lists, as_matrix, draw, sampled, softmax
 
 # Wide enough that a harmless word practically never shares a feature with an abusive one.
 FEATURE_BITS = 40
 
+# Words that begin with the same characters, this many, count as forms of one stem.
+STEM_LENGTH = 5
+
 # The G statistic that chance exceeds once in a thousand.
 MIN_ASSOCIATION = 10.83
 
@@ -113,8 +117,17 @@ def out_of_fold(models: Sequence[LinearModel]) -> Column:
 
 
 def present_words(texts: pa.Array | pa.ChunkedArray) -> Sparse:
-    """A 1 for each distinct word or run of signs in a text."""
-    rows, hashes = token_hashes(texts)
+    """A 1 for each distinct word or run of signs in a text, and each stem with several forms there.
+
+    Inflected or compounded abuse has too many forms for the labels to show each one often enough.
+    Their stem is learned instead. One form is no evidence of it, as harmless words share stems.
+    """
+    rows, words, stems = token_hashes(texts, STEM_LENGTH)
+    _, distinct = np.unique(words ^ mix(rows), return_index=True)
+    rows, words, stems = rows[distinct], words[distinct], stems[distinct]
+    _, firsts, forms = np.unique(stems ^ mix(rows), return_index=True, return_counts=True)
+    varied = firsts[forms > 1]
+    rows, hashes = np.append(rows, rows[varied]), np.append(words, mix(stems[varied]))
     counts = Sparse.counted(len(texts), rows, hashes >> 64 - FEATURE_BITS, FEATURE_BITS)
     return counts._replace(values=np.ones_like(counts.values))
 
