@@ -90,6 +90,14 @@ def test_only_fingerprints_within_the_radius_are_verified(spark, benchmark):
     assert_rows(benchmark_matches(docs, benchmark, Matching(radius=0)).select("doc_id"), [(1,)])
 
 
+def test_a_long_item_counts_each_repeat_of_its_refrain(spark):
+    item = f"{prose(1, 300)} {REFRAIN * 2} {prose(2, 300)}"
+    text = f"{prose(3, 50)} {prose(1, 300)} {REFRAIN} {prose(2, 300)} {prose(4, 50)}"
+    items = small_table(spark, [(7, item)], "item_id long, text string")
+    found = benchmark_matches(documents(spark, [(1, text)]), items).drop("first_word")
+    assert_rows(found, [(1, 7, brute_force.best_window_similarity(text, item))])
+
+
 def test_empty_tables_flag_nothing(spark, benchmark):
     assert flag_contamination(documents(spark, []), benchmark).collect() == []
     flagged = flag_contamination(documents(spark, [(1, LONG)]), benchmark.limit(0))

@@ -161,10 +161,7 @@ class _Search:
         )
 
         def described(ordered: Column) -> Column:
-            # Numbering a shingle's repeats turns the weighted similarity into one of plain sets.
-            numbered = F.transform(
-                ordered, lambda own, i: F.concat_ws("#", own, i - F.array_position(ordered, own))
-            )
+            numbered = _with_numbered_repeats(ordered)
             return F.struct(simhash(ordered).alias("fingerprint"), numbered.alias("shingles"))
 
         return rows.select("*", F.inline(_applied_once(described, F.sort_array(shingles))))
@@ -246,6 +243,19 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), 0)
 
 
+def _with_numbered_repeats(ordered: Column) -> Column:
+    """Make sorted shingles distinct, which turns their weighted similarity into one of plain sets.
+
+    Only a repeat searches the array for its first occurrence, so ordinary text takes linear time.
+    """
+
+    def numbered(own: Column, place: Column) -> Column:
+        repeat = F.concat_ws("#", own, place - F.array_position(ordered, own))
+        return F.when(own == F.get(ordered, place - 1), repeat).otherwise(own)
+
+    return F.transform(ordered, numbered)
+
+
 def _range(first: Column, last: Column) -> Column:
     """The integers from ``first`` to ``last``; null instead of counting down."""
     return F.when(first <= last, F.sequence(first, last))
