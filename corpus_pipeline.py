@@ -3,8 +3,13 @@
 Every stage takes the session, what the stage before it kept, and the data folder. All but the last
 return the columns of ``documents``. The operators' docstrings say how nulls, empty and long texts,
 ties and repeated rows are treated. Other columns pass through, and an empty table stays empty.
+
+Run ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT`` to write the shards as files.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +17,11 @@ from tillwise.llm.decontamination import flag_contamination
 from tillwise.llm.frames import unwrapped, wrapped
 from tillwise.llm.mixing import mix_sources
 from tillwise.llm.queries import SHARDS, SOURCE_WEIGHTS, scored_for_toxicity
-from tillwise.llm.sharding import assign_shards
+from tillwise.llm.sharding import assign_shards, write_shards
 from tillwise.llm.simhash_dedup import drop_near_duplicates
 from tillwise.llm.tables import read_table
-from tillwise.storage import scratch_path, scratch_scope, stored
+from tillwise.session import build_session
+from tillwise.storage import OwnFolders, exists, scratch_path, scratch_scope, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,15 +62,39 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again.
+
+    A stage's table is removed once the next is complete, so at most two copies of the corpus exist.
+    """
     docs = read_table(spark, sf_dir, "documents")
+    tables, previous = OwnFolders(spark), None
     for name, stage in STAGES:
-        path = scratch_path(spark, name)
+        path = tables.claim(scratch_path(spark, name))
         with scratch_scope(spark):
             docs = stored(stage(spark, docs, sf_dir), path)
+        if previous:
+            tables.release(previous)
+        previous = path
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line and write a folder per shard."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and shard a corpus.")
+    parser.add_argument("data_dir", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    options = parser.parse_args(arguments)
+    spark = build_session("tillwise-corpus")
+    if exists(spark, options.output):
+        parser.error(f"{options.output} exists already")
+    with scratch_scope(spark):
+        write_shards(run(spark, options.data_dir), options.output)
+
+
 def _shielded(docs: DataFrame) -> DataFrame:
     """Id and text beside the whole row, which an operator's added columns then cannot replace."""
     return wrapped(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+
+
+if __name__ == "__main__":
+    main()

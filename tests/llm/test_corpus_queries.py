@@ -20,6 +20,7 @@ from tillwise.llm import queries
 from tillwise.llm.frames import materialised
 from tillwise.llm.tables import SCHEMAS, read_table
 from tillwise.sources.tables import small_table, table_path
+from tillwise.storage import child_names, shared_folder
 
 
 @pytest.fixture(scope="module")
@@ -140,4 +141,18 @@ def test_every_stage_takes_awkward_rows_and_keeps_their_columns(spark, small_dir
 def test_the_pipeline_turns_empty_tables_into_an_empty_one(spark, tmp_path):
     for name, schema in SCHEMAS.items():
         small_table(spark, [], schema).write.parquet(table_path(str(tmp_path), name))
+    before = set(child_names(spark, shared_folder(spark)))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    (left,) = set(child_names(spark, shared_folder(spark))) - before
+    assert left.startswith("sharding")
+
+
+def test_the_command_writes_a_folder_per_shard_and_never_overwrites(spark, small_dir, tmp_path):
+    output = str(tmp_path / "shards")
+    before = set(child_names(spark, shared_folder(spark)))
+    corpus_pipeline.main([small_dir, output])
+    assert set(child_names(spark, shared_folder(spark))) <= before
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([small_dir, output])
+    shards = spark.read.parquet(output).groupBy("shard").agg(F.collect_list("slot")).collect()
+    assert len(shards) == 24 and all(sorted(own) == list(range(len(own))) for _, own in shards)
