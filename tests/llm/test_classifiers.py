@@ -126,6 +126,14 @@ def test_abuse_is_recognised_in_forms_that_no_label_has_shown(spark):
     assert share(chain.score(one_form), "rejected") == 0
 
 
+def test_positive_examples_are_also_learned_without_their_stems():
+    # Made-up abuse: two forms of "grubb".
+    rows = toxicity.present_words(pa.array(["grubby grubbed"] * 20 + ["fine", ""] * 20))
+    revised, origins = toxicity._training_rows(rows, np.eye(2)[[1] * 20 + [0] * 40])
+    assert np.bincount(origins).tolist() == [2] * 20 + [1] * 40
+    assert np.diff(revised.offsets).tolist() == [3, 2] * 20 + [0] * 40
+
+
 def test_a_fold_is_predicted_by_a_model_that_never_saw_it(spark):
     rows = [(i, "grub" if i < 20 else "fine", i // 40, [float(i < 20)]) for i in range(120)]
     sample = documents(spark, rows, "fold int, truths array<double>").withColumns(

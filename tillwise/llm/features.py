@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillwise.llm.hashing import span_hashes
-from tillwise.llm.texts import Texts, chunk_bounds, offsets_of, owners_of, runs
+from tillwise.llm.texts import Texts, chunk_bounds, offsets_of, owners_of, ranges, runs
 
 # Two odd 32-bit multipliers with well-spread bits.
 _EXTEND, _SPREAD = np.uint32(0x01000193), np.uint32(0x9E3779B1)
@@ -45,6 +45,12 @@ class Sparse(NamedTuple):
         lengths = np.concatenate([np.diff(own) for own in offsets])
         return cls(offsets_of(lengths), np.concatenate(features), np.concatenate(values))
 
+    def take(self, rows: np.ndarray) -> "Sparse":
+        """The rows of the given numbers, which may repeat."""
+        starts, ends = self.offsets[rows], self.offsets[rows + 1]
+        entries = ranges(starts, ends)
+        return Sparse(offsets_of(ends - starts), self.features[entries], self.values[entries])
+
     def where(self, kept: np.ndarray) -> "Sparse":
         """The same rows with only the entries that the mask ``kept`` selects."""
         return Sparse(offsets_of(kept)[self.offsets], self.features[kept], self.values[kept])

@@ -25,7 +25,7 @@ from tillwise.llm.texts import owners_of, totals
 MAX_TABLE_FEATURE = 1 << 22
 
 Featuriser = Callable[[pa.Array | pa.ChunkedArray], Sparse]
-Screen = Callable[[Sparse, np.ndarray], Sparse]
+Reviser = Callable[[Sparse, np.ndarray], tuple[Sparse, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -93,21 +93,22 @@ class Ftrl:
         *,
         models: int = 1,
         inputs: int = 0,
-        screen: Screen | None = None,
+        revise: Reviser | None = None,
     ) -> list[LinearModel]:
         """Fit several ``models`` at once. One without examples has only zero weights.
 
         An example has the number of its ``model`` and ``part``, an ``order``, a ``text``, and two
-        arrays: the ``target`` probability of each class, and further dense ``inputs``. ``screen``
-        may drop features, given a part's rows and targets.
+        arrays: the ``target`` probability of each class, and further dense ``inputs``. Given a
+        part's rows and targets, ``revise`` returns the rows to learn from and the example of each.
         """
 
         def learned(part: pa.Table) -> pa.Table:
             part = part.sort_by([("order", "ascending"), ("text", "ascending")])
             targets = as_matrix(part["target"], classes)
             rows = Sparse.stacked(map(featurise, in_chunks(part["text"])))
-            rows = screen(rows, targets) if screen else rows
-            state = self.accumulate(_with_dense(rows, as_matrix(part["inputs"], inputs)), targets)
+            rows, origins = revise(rows, targets) if revise else (rows, np.arange(len(part)))
+            dense = as_matrix(part["inputs"], inputs)[origins]
+            state = self.accumulate(_with_dense(rows, dense), targets[origins])
             return state.append_column("model", pa.repeat(part["model"][0], len(state)))
 
         states = examples.groupBy("model", "part").applyInArrow(

@@ -17,6 +17,7 @@ from tillwise.llm.features import Sparse, in_chunks, readable_text, token_hashes
 from tillwise.llm.frames import is_small, materialised, one_per, skew_safe_join, unwrapped, wrapped
 from tillwise.llm.hashing import mix
 from tillwise.llm.linear import Ftrl, LinearModel, as_lists, as_matrix, draw, sampled, softmax
+from tillwise.llm.texts import owners_of
 
 # Wide enough that a harmless word practically never shares a feature with an abusive one.
 FEATURE_BITS = 40
@@ -24,6 +25,9 @@ FEATURE_BITS = 40
 # Words that begin with the same characters, this many, count as forms of one stem.
 STEM_LENGTH = 5
 
+# Words have the lower half of the features, and stems the upper.
+FIRST_STEM = 1 << FEATURE_BITS - 1
+
 # The G statistic that chance exceeds once in a thousand.
 MIN_ASSOCIATION = 10.83
 
@@ -117,7 +121,7 @@ def out_of_fold(models: Sequence[LinearModel]) -> Column:
 
 
 def present_words(texts: pa.Array | pa.ChunkedArray) -> Sparse:
-    """A 1 for each distinct word or run of signs in a text, and each stem with several forms there.
+    """A 1 for each distinct word or run of signs in a text, and each stem with several forms.
 
     Inflected or compounded abuse has too many forms for the labels to show each one often enough.
     Their stem is learned instead. One form is no evidence of it, as harmless words share stems.
@@ -127,8 +131,8 @@ def present_words(texts: pa.Array | pa.ChunkedArray) -> Sparse:
     rows, words, stems = rows[distinct], words[distinct], stems[distinct]
     _, firsts, forms = np.unique(stems ^ mix(rows), return_index=True, return_counts=True)
     varied = firsts[forms > 1]
-    rows, hashes = np.append(rows, rows[varied]), np.append(words, mix(stems[varied]))
-    counts = Sparse.counted(len(texts), rows, hashes >> 64 - FEATURE_BITS, FEATURE_BITS)
+    features = np.append(words % FIRST_STEM, FIRST_STEM + stems[varied] % FIRST_STEM)
+    counts = Sparse.counted(len(texts), np.append(rows, rows[varied]), features, FEATURE_BITS)
     return counts._replace(values=np.ones_like(counts.values))
 
 
@@ -154,6 +158,20 @@ def telling_words(rows: Sparse, targets: np.ndarray) -> Sparse:
     return rows.where(np.isin(rows.features, telling))
 
 
+def _training_rows(rows: Sparse, targets: np.ndarray) -> tuple[Sparse, np.ndarray]:
+    """The telling features, with each positive example that has stems repeated without them.
+
+    Stems would otherwise take the weight from their words, and a text with one form would pass.
+    """
+    rows = telling_words(rows, targets)
+    owners, is_stem = owners_of(rows.offsets), rows.features >= FIRST_STEM
+    with_both = np.intersect1d(owners[is_stem], owners[~is_stem])
+    origins = np.sort(np.append(np.arange(len(targets)), with_both[targets[with_both, 1] > 0.5]))
+    repeated, is_copy = rows.take(origins), np.diff(origins, prepend=-1) == 0
+    is_hidden = is_copy[owners_of(repeated.offsets)] & (repeated.features >= FIRST_STEM)
+    return repeated.where(~is_hidden), origins
+
+
 def _labelled_sample(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], most: int, seed: int
 ) -> DataFrame:
@@ -177,7 +195,7 @@ def _fit_link(sample: DataFrame, place: int, folds: int, learner: Ftrl) -> list[
         .withColumns({"part": F.lit(0), "target": F.array(1 - truth, truth)})
     )
     return learner.fit(
-        examples, present_words, classes=2, models=folds + 1, inputs=place, screen=telling_words
+        examples, present_words, classes=2, models=folds + 1, inputs=place, revise=_training_rows
     )
 
 
