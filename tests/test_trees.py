@@ -3,8 +3,10 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.samples import PLANTED_FEATURES, PLANTED_SCHEMA, planted_customers
+from tillwise.models import forest
 from tillwise.models.learners import fit, training_side
 from tillwise.models.settings import BINS, Setting, warn_unhonoured
+from tillwise.models.validation import make_folds, mean_auc
 from tillwise.sources.tables import small_table
 
 SETTINGS = [
@@ -112,3 +114,23 @@ def test_a_column_share_of_one_means_all_columns():
 def test_an_unknown_family_is_refused():
     with pytest.raises(ValueError, match="Unknown model family"):
         Setting("shrub")
+
+
+def test_large_groves_of_all_folds_take_turns_and_score_the_same(training, monkeypatch):
+    monkeypatch.setattr(forest, "LEAVES_PER_GROVE", 1)
+    monkeypatch.setattr(forest, "MIN_TREES_PER_GROVE", 3)
+    folds, setting = make_folds(training, 2), Setting("forest", {"trees": 9, "depth": 3})
+    all_at_once = mean_auc(folds, setting)
+    grow, growing, crowds = forest._Learner.fit, [], []
+
+    def watched(learner, rows):
+        growing.append(learner)
+        crowds.append(len(growing))
+        model = grow(learner, rows)
+        growing.remove(learner)
+        return model
+
+    monkeypatch.setattr(forest._Learner, "fit", watched)
+    monkeypatch.setattr(forest, "CACHED_DRAWS_PER_CORE", 1)
+    assert mean_auc(folds, setting) == all_at_once
+    assert len(crowds) == 6 and max(crowds) <= 2
