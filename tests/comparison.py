@@ -1,6 +1,7 @@
 """Comparing a DataFrame with expected rows, whatever their order."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -44,6 +45,13 @@ def physical_plan(frame: DataFrame) -> str:
     return explain(frame._jdf.queryExecution(), "formatted")
 
 
+def shuffled_rows(frame: DataFrame) -> float:
+    """Run ``frame`` and count the rows that the shuffles of its plan moved."""
+    frame.collect()
+    counts = re.findall(r"ShuffleQueryStage \(\d+\), .*rowCount=([^)]+)", physical_plan(frame))
+    return sum(map(float, counts))
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float | list | None)]
     return exact, [value for value in row if isinstance(value, float)], repr(row)

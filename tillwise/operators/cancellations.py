@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.lines import MONEY, is_cancellation, is_valid
+from tillwise.operators.sieving import sieve, spread
 
 # What a cancellation has in common with its sale.
 PURCHASE = ["customer_id", "stock_code", "price"]
@@ -14,41 +15,48 @@ def matched_movements(raw: DataFrame) -> DataFrame:
 
     A cancellation counts to the latest sale at or before it, to the last invoice on ties, and has
     no ``sale`` if there is none. Sales are looked up within the day and then among the days, so no
-    window holds all movements of a large account.
+    window holds all movements of a large account. Purchases that were never cancelled need no
+    lookup and are shuffled only once. ``raw`` is read several times.
     """
     is_reversal = is_cancellation() & (F.col("quantity") < 0)
-    movements = (
-        raw.where(is_valid() | is_reversal)
-        .groupBy(*PURCHASE, "invoice_ts", "invoice")
-        .agg(F.sum("quantity").alias("units"), F.count("*").alias("n_lines"))
-        .withColumn("day", F.col("invoice_ts").cast("date"))
-        .withColumn("own", F.when(F.col("units") > 0, F.struct("invoice_ts", "invoice")))
-    )
+    size, purchase = raw.count(), F.xxhash64(*PURCHASE)
+    lines = raw.where(is_valid() | is_reversal).withColumn("day", F.col("invoice_ts").cast("date"))
+    contested, others = sieve(lines, purchase, raw.where(is_reversal).select(purchase))
+
     daily = [*PURCHASE, "day"]
+    movements = _movements(spread(contested, daily, size))
     up_to_now = Window.partitionBy(daily).orderBy("invoice_ts")
     earlier_days = Window.partitionBy(PURCHASE).orderBy("day")
     earlier_days = earlier_days.rowsBetween(Window.unboundedPreceding, -1)
     days = movements.groupBy(daily).agg(F.max("own").alias("last"))
     carried = days.select(*daily, F.max("last").over(earlier_days).alias("before_today"))
-    return (
+    matched = (
         movements.withColumn("today", F.max("own").over(up_to_now))
         .join(carried.hint("merge"), daily, "left")
         .withColumn("sale", F.coalesce("own", "today", "before_today"))
-        .drop("day", "own", "today", "before_today")
+        .drop("own", "today", "before_today")
     )
+    sales = _movements(spread(others, ["customer_id", "invoice_ts", "invoice"], size))
+    return matched.unionByName(sales.withColumnRenamed("own", "sale")).drop("day")
 
 
 def net_sales(movements: DataFrame) -> DataFrame:
-    """Every sale with what is left of it. More than was sold may be cancelled, but not kept."""
-    units = F.col("units")
-    totals = (
-        movements.where(F.col("sale").isNotNull())
-        .groupBy(*PURCHASE, "sale.invoice_ts", "sale.invoice")
-        .agg(
-            F.sum(F.greatest(units, F.lit(0))).alias("sold"),
-            F.sum(F.greatest(-units, F.lit(0))).alias("cancelled"),
-        )
+    """Every sale with what is left of it. More than was sold may be cancelled, but not kept.
+
+    ``movements`` has one row per sale, so only sales with a cancellation are grouped again. It is
+    read several times.
+    """
+    units, sale = F.col("units"), [*PURCHASE, "invoice_ts", "invoice"]
+    parts = movements.where(F.col("sale").isNotNull()).select(
+        *PURCHASE,
+        "sale.*",
+        F.greatest(units, F.lit(0)).alias("sold"),
+        F.greatest(-units, F.lit(0)).alias("cancelled"),
     )
+    digest = F.xxhash64(*sale)
+    reduced, whole = sieve(parts, digest, parts.where(F.col("cancelled") > 0).select(digest))
+    sums = (F.sum(name).alias(name) for name in ("sold", "cancelled"))
+    totals = reduced.groupBy(*sale).agg(*sums).unionByName(whole)
     kept = F.greatest(F.col("sold") - F.col("cancelled"), F.lit(0))
     revenue = (kept * F.col("price")).cast(MONEY)
     return totals.withColumns({"net_quantity": kept, "net_revenue": revenue})
@@ -59,3 +67,11 @@ def unmatched_cancellations(movements: DataFrame) -> DataFrame:
     return movements.where(F.col("sale").isNull()).select(
         *PURCHASE, "invoice_ts", "invoice", (-F.col("units")).alias("cancelled"), "n_lines"
     )
+
+
+def _movements(lines: DataFrame) -> DataFrame:
+    return (
+        lines.groupBy(*PURCHASE, "day", "invoice_ts", "invoice")
+        .agg(F.sum("quantity").alias("units"), F.count("*").alias("n_lines"))
+        .withColumn("own", F.when(F.col("units") > 0, F.struct("invoice_ts", "invoice")))
+    )
