@@ -9,7 +9,7 @@ from tests.comparison import assert_matches_sql
 from tillwise.operators.cleaning import revenue_cap
 from tillwise.plans.live import STREAMS, run_stream
 from tillwise.queries import evaluation, inputs, streams
-from tillwise.sources import keyed_table
+from tillwise.sources import keyed_table, tables
 from tillwise.sources.tables import stream_table, table_path
 from tillwise.streaming.customers import RepurchaseLabels
 from tillwise.streaming.trading import DailyQuality, MonthlyRevenue
@@ -85,3 +85,18 @@ def test_labels_cannot_start_before_customers_are_enrolled(spark, small_dir, tmp
     labels = RepurchaseLabels(spark, str(tmp_path), cap=None)
     with pytest.raises(RuntimeError, match="Enrol"):
         labels.start(stream_table(spark, small_dir, "invoice_lines"))
+
+
+def test_a_backlog_is_read_in_bounded_splits(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "STREAM_BYTES_PER_TASK", 10_000)
+    before, splits = spark.conf.getAll, []
+    writer = stream_table(spark, small_dir, "invoice_lines").writeStream
+    writer = writer.foreachBatch(lambda batch, _: splits.append(batch.rdd.getNumPartitions()))
+    stream = writer.start(checkpointLocation=str(tmp_path))
+    try:
+        stream.processAllAvailable()
+        assert stream.id in [active.id for active in spark.streams.active]
+    finally:
+        stream.stop()
+    assert splits[0] >= Path(table_path(small_dir, "invoice_lines")).stat().st_size / 10_000 > 1
+    assert spark.conf.getAll == before

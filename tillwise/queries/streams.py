@@ -6,10 +6,11 @@ from tillwise.operators.cleaning import revenue_cap
 from tillwise.queries import inputs
 from tillwise.queries.cleaning import CLEAN_LINES_CTE, IN_WINDOW_SQL, IS_HISTORY_SQL
 from tillwise.queries.trials import RANKED_TRIALS_CTE
-from tillwise.sources.tables import stream_table
-from tillwise.storage import scratch_path
+from tillwise.sources.tables import stream_table, table_path
+from tillwise.storage import scratch_path, total_bytes
 from tillwise.streaming.customers import CustomerProfiles, RepurchaseLabels
 from tillwise.streaming.ingest import LineIngest
+from tillwise.streaming.live_table import LiveTable
 from tillwise.streaming.monitoring import Calibration, SearchProgress
 from tillwise.streaming.trading import DailyQuality, MonthlyRevenue
 
@@ -29,7 +30,7 @@ def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's current purchase profile over all valid lines."""
     profiles = CustomerProfiles(spark, scratch_path(spark, "profiles"))
-    return profiles.run(_lines(spark, data_dir))
+    return _caught_up(profiles, spark, data_dir)
 
 
 def stream_repurchase_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +38,12 @@ def stream_repurchase_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     cap = revenue_cap(inputs.valid(spark, data_dir))
     labels = RepurchaseLabels(spark, scratch_path(spark, "labels"), cap)
     labels.enrol(inputs.raw(spark, data_dir))
-    return labels.run(_lines(spark, data_dir))
+    return _caught_up(labels, spark, data_dir)
 
 
 def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, cancellations and copies per trading day."""
-    return DailyQuality(spark, scratch_path(spark, "quality")).run(_lines(spark, data_dir))
+    return _caught_up(DailyQuality(spark, scratch_path(spark, "quality")), spark, data_dir)
 
 
 def stream_search_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +58,11 @@ def stream_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.run(stream_table(spark, data_dir, "holdout_scores"))
 
 
+def _caught_up(table: LiveTable, spark: SparkSession, data_dir: str) -> DataFrame:
+    backlog = total_bytes(spark, table_path(data_dir, "invoice_lines"))
+    return table.run(_lines(spark, data_dir), backlog_bytes=backlog)
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "invoice_lines")
 
