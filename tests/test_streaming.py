@@ -11,6 +11,8 @@ from tillwise.plans.live import STREAMS, run_stream
 from tillwise.queries import evaluation, inputs, streams
 from tillwise.sources import keyed_table, tables
 from tillwise.sources.tables import stream_table, table_path
+from tillwise.storage import total_bytes
+from tillwise.streaming import live_table
 from tillwise.streaming.customers import RepurchaseLabels
 from tillwise.streaming.trading import DailyQuality, MonthlyRevenue
 
@@ -100,3 +102,12 @@ def test_a_backlog_is_read_in_bounded_splits(spark, small_dir, tmp_path, monkeyp
         stream.stop()
     assert splits[0] >= Path(table_path(small_dir, "invoice_lines")).stat().st_size / 10_000 > 1
     assert spark.conf.getAll == before
+
+
+def test_state_partitions_follow_the_backlog(spark, small_dir, tmp_path, monkeypatch):
+    arrivals, before = table_path(small_dir, "{invoice_lines}"), spark.conf.getAll
+    monkeypatch.setattr(live_table, "STREAM_BYTES_PER_TASK", total_bytes(spark, arrivals) / 4.5)
+    quality = run_stream(spark, "quality", arrivals, str(tmp_path))
+    assert len(list(tmp_path.glob("quality/checkpoint/state/0/[0-9]*"))) == 5
+    assert spark.conf.getAll == before
+    assert_matches_sql(quality, streams.DAILY_QUALITY_SQL, small_dir)

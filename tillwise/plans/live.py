@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.labels import DEFAULT_WINDOW, LabelWindow
 from tillwise.sources.tables import read_lines, stream_files
+from tillwise.storage import total_bytes
 from tillwise.streaming.customers import CustomerProfiles, RepurchaseLabels
 from tillwise.streaming.ingest import LineIngest
 from tillwise.streaming.monitoring import Calibration, SearchProgress
@@ -51,4 +52,7 @@ def run_stream(
         job = MonthlyRevenue(spark, location, cap)
     else:
         job = job_class(spark, location)
-    return job.run(stream_files(spark, arrivals_path, table, files_per_batch, file_format), every)
+    arrivals = stream_files(spark, arrivals_path, table, files_per_batch, file_format)
+    if job_class is LineIngest:
+        return job.run(arrivals, every)
+    return job.run(arrivals, every, total_bytes(spark, arrivals_path))
