@@ -134,3 +134,26 @@ def test_large_groves_of_all_folds_take_turns_and_score_the_same(training, monke
     monkeypatch.setattr(forest, "CACHED_DRAWS_PER_CORE", 1)
     assert mean_auc(folds, setting) == all_at_once
     assert len(crowds) == 6 and max(crowds) <= 2
+
+
+def test_deep_groves_remember_the_node_of_each_row_and_score_the_same(
+    planted_split, training, monkeypatch
+):
+    setting = Setting("forest", {"trees": 4, "depth": 10})
+    remembering = fit(training, setting)
+    assert remembering.groves[0].model.getCacheNodeIds()
+    monkeypatch.setattr(forest, "NODE_CHECKPOINT_INTERVAL", 3)
+    checkpointing = fit(training, setting)
+    monkeypatch.setattr(forest, "NODE_CACHE_DEPTH", 11)
+    walking = fit(training, setting)
+    assert not walking.groves[0].model.getCacheNodeIds()
+    expected = held_out_scores(walking, planted_split)["p"].tolist()
+    for model in (remembering, checkpointing):
+        assert held_out_scores(model, planted_split)["p"].tolist() == expected
+
+
+def test_a_grove_whose_cached_nodes_overfill_the_room_grows_alone(spark, training, monkeypatch):
+    room = 100 * training.size / spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(forest, "CACHED_DRAWS_PER_CORE", room)
+    shares = [forest._cache_shares(training, trees, caches_nodes=True) for trees in (5, 25, 26)]
+    assert shares == [200, 500, forest._CACHE_SHARES]
