@@ -3,7 +3,7 @@ from datetime import datetime
 
 import pytest
 
-from tests.comparison import assert_rows, physical_plan
+from tests.comparison import assert_rows, physical_plan, shuffled_rows
 from tests.samples import line
 from tillwise.operators import features
 from tillwise.operators.cleaning import clean_lines, valid_lines
@@ -89,6 +89,25 @@ def test_a_line_exactly_at_the_midpoint_is_early(spark):
     assert_rows(features.revenue_trend(purchases), [(1, 11, 1100, 1089 / 1111)])
 
 
+@pytest.fixture(scope="module")
+def daily_purchases(spark):
+    """Customer 1 buys for as much as the date on each day of January, and customer 2 once."""
+    raw = [line(str(day), "1", day, f"2011-01-{day:02}", 1, 1) for day in range(1, 32)]
+    raw.append(line("32", "1", 5, "2011-01-01", 1, 2))
+    return features.single_lines(valid_lines(small_table(spark, raw, LINE_SCHEMA)))
+
+
+def test_a_span_is_shuffled_once_per_customer_and_not_per_day(daily_purchases):
+    assert shuffled_rows(features.activity_halves(daily_purchases)) == 32 + 2
+
+
+def test_only_a_large_account_is_salted_and_it_loses_no_purchase(daily_purchases, monkeypatch):
+    monkeypatch.setattr(features, "PURCHASES_PER_SALT", 10)
+    assert shuffled_rows(features.activity_halves(daily_purchases)) == 32 + 4 + 1
+    expected = [(1, 136, 360, 224 / 496), (2, 5, 0, 0.0)]
+    assert_rows(features.revenue_trend(daily_purchases), expected)
+
+
 def test_joining_the_families_adds_no_shuffle(worked_lines):
     plan = physical_plan(features.base_features(valid_lines(worked_lines)))
     # Two shuffles each for invoices, products and countries, and one for the labels.
